@@ -50,10 +50,12 @@ def labelled_edges(df: DataFrame, keep: Sequence[str], arrays: Mapping[str, floa
     With ``sentinel`` a row with no element at all gives one row
     ``(sentinel target, sentinel weight)`` so it still counts as loaded.
     """
-    typed = [F.transform(F.coalesce(F.col(col), F.array()),
-                         lambda x, w=w: F.struct(x[name_field].alias(target),
-                                                 F.lit(w).cast("double").alias(weight)))
-             for col, w in arrays.items()]
+    def tag(w: float):
+        # One-argument lambda: a two-argument one would receive the element index.
+        return lambda x: F.struct(x[name_field].alias(target),
+                                  F.lit(w).cast("double").alias(weight))
+
+    typed = [F.transform(F.coalesce(F.col(col), F.array()), tag(w)) for col, w in arrays.items()]
     edges = reduce(lambda a, b: F.concat(a, b), typed)
     if sentinel is not None:
         filler = F.array(F.struct(F.lit(sentinel[0]).alias(target),

@@ -79,7 +79,7 @@ class Load:
             log.warning("run %s: %d responses unusable, left pending", self.run_id, skipped)
 
     def append(self, landed: DataFrame, table: str) -> DataFrame:
-        self.wh.append(landed, table)
+        self.wh.append(landed, table, batch_id=self.run_id)
         return landed
 
 
@@ -111,7 +111,7 @@ def load_details(load: Load) -> DataFrame:
     """Fetch documents of ids missing from any detail table; shred into all five."""
     work = detail_worklist(load.wh).select("id", "url")
     load.skip(work, "url")
-    found = _newest_documents(load, work, "url", schemas.CREATURE_DOC, "creature")
+    found = _newest_documents(load, work, "url", schemas.CREATURE_DOC)
     docs = load.stamp(found.select(F.col("doc.id").alias("creature_id"), "body", "doc"))
     # The parsed batch is landed once; all five appends read this one copy.
     landed = load.land(docs, "documents")

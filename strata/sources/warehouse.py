@@ -28,6 +28,8 @@ from strata.session import new_scratch_dir
 from strata.sources import schemas
 
 PARTITION_COLUMN = "fetched_date"
+# Folder level of a bronze history holding one appended batch.
+BATCH_COLUMN = "batch"
 
 
 def with_fetched_date(df: DataFrame, ts: str = "fetched_at") -> DataFrame:
@@ -110,15 +112,23 @@ class Warehouse:
 
     # ----------------------------------------------------------------- writes
 
-    def append(self, df: DataFrame, name: str) -> None:
-        """Append a batch to a bronze history; an empty batch adds no rows."""
+    def append(self, df: DataFrame, name: str, batch_id: str | None = None) -> None:
+        """Append a batch to a bronze history; an empty batch adds no rows.
+
+        Each batch goes to its own ``batch=<id>`` folder, written in
+        overwrite mode: writing the same batch id again (a retried run, a
+        replayed stream micro-batch) replaces that batch instead of adding
+        it twice.
+        """
         schema = schemas.HISTORY[name]
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = df.write.mode("append")
+        target = f"{self.path('bronze', name)}/{BATCH_COLUMN}={batch_id or new_run_id()}"
         if name in schemas.DATE_PARTITIONED:
-            writer = (by_day(with_fetched_date(df)).write.mode("append")
-                      .partitionBy(PARTITION_COLUMN))
-        writer.parquet(self.path("bronze", name))
+            (by_day(with_fetched_date(df)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static")
+             .partitionBy(PARTITION_COLUMN).parquet(target))
+        else:
+            df.write.mode("overwrite").parquet(target)
 
     def replace(self, df: DataFrame, layer: str, name: str, schema: T.StructType,
                 partition_by_date: bool = False, sort_by: list[str] | None = None) -> DataFrame:
@@ -148,4 +158,5 @@ class Warehouse:
 
 
 def new_run_id() -> str:
-    return uuid.uuid4().hex[:16]
+    """A fresh run or batch id (starts with a letter, so it always reads as text)."""
+    return "r" + uuid.uuid4().hex[:16]
