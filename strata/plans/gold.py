@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.graph import hierarchy_levels
 from strata.operators.modeling import BROADCAST_MAX_ROWS, pivot_wide, product_by, sparse_lookup
-from strata.plans.silver import silver_frame
+from strata.plans.silver import run_concurrently, silver_frame
 from strata.sources import schemas
 from strata.sources.warehouse import Warehouse
 
@@ -147,15 +147,21 @@ class Gold:
                            self.profile() if profile_df is None else profile_df)
 
 
-def write_gold(wh: Warehouse, from_tables: bool = True) -> dict[str, DataFrame]:
-    """Replace the four gold tables; the stat pivot reads the profile just written."""
+def write_gold(wh: Warehouse, from_tables: bool = True, parallel: int = 3) -> dict[str, DataFrame]:
+    """Replace the four gold tables; the stat pivot reads the profile just written.
+
+    Effectiveness, profile and hierarchy are independent and are written as
+    concurrent jobs; the pivot follows once the profile is stored.
+    """
     gold = Gold(wh, from_tables)
-    out = {}
-    out["effectiveness"] = wh.replace(gold.effectiveness(), "gold", "effectiveness",
-                                      schemas.EFFECTIVENESS, sort_by=["creature_id", "attacker"])
-    out["profile"] = wh.replace(gold.profile(), "gold", "profile", schemas.PROFILE)
-    out["hierarchy"] = wh.replace(gold.hierarchy(), "gold", "hierarchy", schemas.HIERARCHY,
-                                  sort_by=["chain_id", "stage", "creature_id"])
+    out = run_concurrently({
+        "effectiveness": lambda: wh.replace(gold.effectiveness(), "gold", "effectiveness",
+                                            schemas.EFFECTIVENESS,
+                                            sort_by=["creature_id", "attacker"]),
+        "profile": lambda: wh.replace(gold.profile(), "gold", "profile", schemas.PROFILE),
+        "hierarchy": lambda: wh.replace(gold.hierarchy(), "gold", "hierarchy", schemas.HIERARCHY,
+                                        sort_by=["chain_id", "stage", "creature_id"]),
+    }, parallel)
     out["stats_pivot"] = wh.replace(gold.stats_pivot(out["profile"]), "gold", "stats_pivot",
                                     schemas.STATS_PIVOT)
     return out
@@ -213,9 +219,8 @@ def rebuild_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     from strata.plans.silver import SILVER, write_silver
 
     wh = Warehouse.scratch(spark, data_dir)
-    for name in SILVER:
-        if name not in ("abilities", "moves"):
-            write_silver(wh, name)
+    needed = [name for name in SILVER if name not in ("abilities", "moves")]
+    run_concurrently({name: (lambda n=name: write_silver(wh, n)) for name in needed}, 4)
     return sizes(write_gold(wh, from_tables=True))
 
 

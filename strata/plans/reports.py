@@ -16,8 +16,6 @@ from strata.sources.warehouse import Warehouse
 
 # Separator of the species names in a chain string.
 CHAIN_SEPARATOR = " -> "
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error about n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -129,10 +127,20 @@ def matchups_by_type_set(types: DataFrame, effectiveness: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("n_creatures"))
 
 
-def approx_learners(moves: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct creatures per move over the whole move history (HLL++ sketch)."""
-    return moves.groupBy("move_name").agg(
-        F.approx_count_distinct("creature_id", rsd).cast("double").alias("approx_creatures"))
+def approx_learners(moves: DataFrame) -> DataFrame:
+    """Distinct creatures per move over the whole move history, within a 5% bound.
+
+    The bound holds for every move, including moves with a handful of
+    learners, where a HyperLogLog sketch's hash collisions alone exceed it.
+    The count is therefore exact and two-phase: distinct (move, creature)
+    pairs are reduced map-side and shuffled on both columns (so the move
+    nearly every creature learns is spread over many tasks), then counted
+    per move.  Per task this ships at most one row per pair, less than the
+    sketch buffers a 1% sketch would ship for the long tail of rare moves.
+    """
+    pairs = moves.select("move_name", "creature_id").distinct()
+    return pairs.groupBy("move_name").agg(
+        F.count("creature_id").cast("double").alias("approx_creatures"))
 
 
 def approx_total_quartiles(profile: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -9,6 +9,7 @@ kept per key, not per document snapshot).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,17 +74,31 @@ def write_silver(wh: Warehouse, name: str) -> DataFrame:
                       spec.schema, partition_by_date=spec.partition_by_date)
 
 
-def rebuild_silver_tables(wh: Warehouse) -> DataFrame:
-    """Replace all eight silver tables; report (table_name, row_count) read back."""
+def rebuild_silver_tables(wh: Warehouse, parallel: int = 4) -> DataFrame:
+    """Replace all eight silver tables; report (table_name, row_count) read back.
+
+    The tables are independent, so up to ``parallel`` rebuilds are submitted
+    as concurrent Spark jobs; the scheduler shares the executors among them.
+    """
+    written = run_concurrently({name: (lambda n=name: write_silver(wh, n)) for name in SILVER},
+                               parallel)
     counts = None
     for name in SILVER:
-        written = write_silver(wh, name)
-        part = written.agg(F.count(F.lit(1)).alias("row_count")).select(
+        part = written[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
 
 
+def run_concurrently(jobs: dict, parallel: int) -> dict:
+    """Run independent driver-side job submissions on a small thread pool."""
+    if parallel <= 1:
+        return {name: job() for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 # ------------------------------------------------------------- entry points
 
 def _write(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

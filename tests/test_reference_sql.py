@@ -1,0 +1,30 @@
+"""Every query with a DuckDB statement returns exactly the statement's rows.
+
+Run on the odd tables (NULLs, repeated rows and keys) and on sf0.01, where
+rows tied on the newest stamp exist.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from strata.plans.reference_sql import reference_sql, statements
+from tests.compare import difference, duckdb_rows, spark_rows
+from tests.conftest import data_root
+from tests.registry import job
+
+DATASETS = ["odd", "sf0.01"]
+QUERIES = [name for name in statements() if job(name) is not None]
+
+
+def test_every_statement_has_a_job():
+    assert set(statements()) == set(QUERIES)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_reference_statement(spark, name, dataset):
+    data_dir = f"{data_root()}/{dataset}"
+    expected = duckdb_rows(data_dir, reference_sql(name))
+    actual = spark_rows(job(name)(spark, data_dir))
+    assert actual == expected, difference(expected, actual)
