@@ -26,6 +26,7 @@ from strata.functions.time import utc_timestamp
 from strata.functions.urls import id_from_url
 from strata.operators.latest import latest_per_key
 from strata.operators.nested import labelled_edges, tree_to_edges
+from strata.operators.worklist import take_batch
 from strata.plans import shred
 from strata.plans.worklists import (CHAIN_URL_PREFIX, chain_worklist, detail_worklist,
                                     relation_worklist, species_worklist)
@@ -51,10 +52,18 @@ NO_RELATIONS = ("none", 1.0)
 class Load:
     """One run of a load: its warehouse, run id and run stamp."""
 
-    def __init__(self, wh: Warehouse, run_ts=DEFAULT_RUN_TS, run_id: str | None = None):
+    def __init__(self, wh: Warehouse, run_ts=DEFAULT_RUN_TS, run_id: str | None = None,
+                 batch_size: int | None = None):
         self.wh = wh
         self.run_id = run_id or new_run_id()
         self.run_ts = utc_timestamp(run_ts)
+        self.batch_size = batch_size
+
+    def capped(self, work: DataFrame, key: str) -> DataFrame:
+        """The work list, or its first ``batch_size`` keys when the run is capped."""
+        if self.batch_size is None:
+            return work
+        return take_batch(work, [key], self.batch_size)
 
     def responses(self) -> DataFrame:
         return self.wh.history("api_responses")
@@ -109,7 +118,7 @@ def load_catalog(load: Load) -> DataFrame:
 
 def load_details(load: Load) -> DataFrame:
     """Fetch documents of ids missing from any detail table; shred into all five."""
-    work = detail_worklist(load.wh).select("id", "url")
+    work = load.capped(detail_worklist(load.wh).select("id", "url"), "id")
     load.skip(work, "url")
     found = _newest_documents(load, work, "url", schemas.CREATURE_DOC)
     docs = load.stamp(found.select(F.col("doc.id").alias("creature_id"), "body", "doc"))
@@ -124,7 +133,7 @@ def load_details(load: Load) -> DataFrame:
 
 def load_species(load: Load) -> DataFrame:
     """Fetch species documents for roster ids with no species row."""
-    work = species_worklist(load.wh)
+    work = load.capped(species_worklist(load.wh), "id")
     load.skip(work, "species_url")
     found = _newest_documents(load, work, "species_url", schemas.SPECIES_DOC)
     rows = found.select(
@@ -169,7 +178,7 @@ def load_chains(load: Load) -> DataFrame:
 
 def load_relations(load: Load) -> DataFrame:
     """Fetch relation documents of listed types never loaded as a source."""
-    work = relation_worklist(load.wh).select("name", "url").distinct()
+    work = load.capped(relation_worklist(load.wh).select("name", "url").distinct(), "name")
     load.skip(work, "url")
     found = _newest_documents(load, work, "url", schemas.TYPE_DOC)
     rows = labelled_edges(found.select(F.col("name").alias("source"), "doc"), ["source"],

@@ -145,6 +145,21 @@ class Warehouse:
         writer.parquet(self.path(layer, name))
         return self.table(layer, name, schema)
 
+    def bootstrap(self) -> None:
+        """Create every bronze history as a typed, empty table; safe to repeat.
+
+        A declared empty table reads back with its schema, so jobs can run
+        before the first load.  Existing tables are left as they are.
+        """
+        for name, schema in schemas.HISTORY.items():
+            path = f"{self.path('bronze', name)}/{BATCH_COLUMN}=r0"
+            empty = self.spark.createDataFrame([], schema)
+            if name in schemas.DATE_PARTITIONED:
+                with_fetched_date(empty).write.mode("ignore").partitionBy(
+                    PARTITION_COLUMN).parquet(path)
+            else:
+                empty.write.mode("ignore").parquet(path)
+
     def land(self, df: DataFrame, run_id: str, name: str) -> DataFrame:
         """Write an intermediate result of one run once and read it back.
 
