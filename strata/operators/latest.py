@@ -55,9 +55,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     ``order`` is a list of ordering terms (see ``newest_first`` and
     ``ascending_nulls_last``); the smallest term tuple wins.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    best = F.min_by(row, ordering_struct(order)).alias("_row")
-    return df.groupBy(*keys).agg(best).select("_row.*")
+    keys = list(keys)
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.distinct()
+    # Keys come from the grouping, the rest from the winning struct: Catalyst
+    # can then drop the aggregate entirely when only keys are read downstream.
+    best = F.min_by(F.struct(*[F.col(c) for c in others]), ordering_struct(order)).alias("_row")
+    out = df.groupBy(*keys).agg(best)
+    return out.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c)
+                        for c in df.columns])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "fetched_at",

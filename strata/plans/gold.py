@@ -57,22 +57,51 @@ def dense_chart(relations: DataFrame, attackers: DataFrame, defenders: DataFrame
     return (F.broadcast(chart) if small else chart), small
 
 
+def type_sets(types: DataFrame) -> DataFrame:
+    """(creature_id, type_set): each typed creature's type names, sorted, one per type row.
+
+    NULL names are left out; they match no relation and count as 1.0 anyway.
+    """
+    return types.groupBy("creature_id").agg(
+        F.array_sort(F.collect_list("type_name")).alias("type_set"))
+
+
+def set_effectiveness(sets: DataFrame, types: DataFrame, relations: DataFrame) -> DataFrame:
+    """(type_set, attacker, final_damage_multiplier) for every occurring type set.
+
+    The product over a set's members is computed once per distinct set, not
+    once per creature: distinct sets are bounded by the type combinations in
+    use, so this table stays small however many creatures share a set.
+    """
+    attackers = relations.select(F.col("source").alias("attacker")).distinct()
+    distinct_sets = sets.select("type_set").distinct()
+    members = distinct_sets.select("type_set", F.explode_outer("type_set").alias("defender"))
+    # Every member is a type name of the input; NULL stands for an empty set.
+    defenders = (types.select(F.col("type_name").alias("defender"))
+                 .unionByName(types.sparkSession.range(1).select(
+                     F.lit(None).cast("string").alias("defender")))
+                 .distinct())
+    chart, _ = dense_chart(relations, attackers, defenders)
+    per_member = members.join(chart, members["defender"].eqNullSafe(chart["defender"])).select(
+        "type_set", "attacker", "damage_multiplier")
+    return product_by(per_member, ["type_set", "attacker"], "damage_multiplier",
+                      "final_damage_multiplier", scale=2)
+
+
 def effectiveness(types: DataFrame, relations: DataFrame) -> DataFrame:
     """Weakness matrix: (creature_id, attacker, final_damage_multiplier).
 
     Every type row of a creature counts (any slot, a replaced type too);
     every distinct relation source is an attacker, sentinel-only ones
-    included.  The product is rounded to two places.  Instead of pairing every
-    creature with every attacker, the small attacker x type chart is built
-    first and joined to the type rows on the type name.
+    included.  The product is rounded to two places.  The only shuffle of
+    per-creature data groups the type rows by creature; the products are
+    computed per distinct type set and joined back on the set (adaptive
+    execution broadcasts that small table once it has measured it).
     """
-    attackers = relations.select(F.col("source").alias("attacker")).distinct()
-    defenders = types.select(F.col("type_name").alias("defender")).distinct()
-    chart, _ = dense_chart(relations, attackers, defenders)
-    per_type = types.select("creature_id", "type_name").join(
-        chart, F.col("type_name").eqNullSafe(F.col("defender")))
-    return product_by(per_type, ["creature_id", "attacker"], "damage_multiplier",
-                      "final_damage_multiplier", scale=2)
+    sets = type_sets(types)
+    per_set = set_effectiveness(sets, types, relations)
+    return sets.join(per_set, "type_set").select("creature_id", "attacker",
+                                                 "final_damage_multiplier")
 
 
 def type_chart(relations: DataFrame, types: DataFrame) -> DataFrame:

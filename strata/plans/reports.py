@@ -113,18 +113,19 @@ def multiplier_counts(effectiveness: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_creatures"))
 
 
-def matchups_by_type_set(types: DataFrame, effectiveness: DataFrame) -> DataFrame:
+def matchups_by_type_set(types: DataFrame, relations: DataFrame) -> DataFrame:
     """Per occurring type combination and attacker: the multiplier and creature count.
 
-    The matrix holds one row per (creature, attacker) and each creature has
-    one type set, so rows per (set, attacker) are distinct creatures.
+    Computed from the per-set products and the number of creatures per set,
+    so no per-creature matrix row is built.
     """
-    sets = types.groupBy("creature_id").agg(
-        F.array_sort(F.collect_set("type_name")).alias("type_set"))
-    joined = effectiveness.join(sets, "creature_id")
-    return joined.groupBy("type_set", "attacker").agg(
-        F.max("final_damage_multiplier").alias("final_damage_multiplier"),
-        F.count(F.lit(1)).alias("n_creatures"))
+    from strata.plans.gold import set_effectiveness, type_sets
+
+    sets = type_sets(types).withColumn("type_set", F.array_distinct("type_set"))
+    per_set = set_effectiveness(sets, types, relations)
+    counts = sets.groupBy("type_set").agg(F.count(F.lit(1)).alias("n_creatures"))
+    return per_set.join(counts, "type_set").select(
+        "type_set", "attacker", "final_damage_multiplier", "n_creatures")
 
 
 def approx_learners(moves: DataFrame) -> DataFrame:
@@ -234,7 +235,7 @@ def attacker_effectiveness_summary(spark: SparkSession, data_dir: str) -> DataFr
 def matchup_by_type_combo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact weakness chart per occurring type combination."""
     gold = _gold(spark, data_dir)
-    return matchups_by_type_set(gold.silver("types"), gold.effectiveness())
+    return matchups_by_type_set(gold.silver("types"), gold.silver("relations"))
 
 
 def approx_learners_per_move(spark: SparkSession, data_dir: str) -> DataFrame:
