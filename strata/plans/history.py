@@ -113,7 +113,7 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def details_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Detail state of every creature as it stood at ``as_of`` (text is read as UTC)."""
-    details = Warehouse.read_only(spark, data_dir).history("creature_details")
+    details = Warehouse.read_only(spark, data_dir).history("creature_details", until=as_of)
     spec = SILVER["details"]
     return latest_as_of(details, spec.keys, utc_timestamp(as_of), "fetched_at", spec.tiebreak)
 

@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from strata.functions.time import utc_timestamp
 from strata.operators.latest import ascending_nulls_last, newest_first
 from strata.operators.merge import DEFAULT_BUCKETS, CurrentStateTable
 from strata.plans.silver import SILVER
 from strata.sources.warehouse import Warehouse
-from pyspark.sql import functions as F
 
 
 def current_state_table(wh: Warehouse, name: str,
@@ -29,8 +27,7 @@ def current_state_table(wh: Warehouse, name: str,
 
 def history_since(wh: Warehouse, name: str, since) -> DataFrame:
     """History rows of silver table ``name`` stamped at or after ``since``."""
-    history = wh.history(SILVER[name].history)
-    return history.filter(F.col("fetched_at") >= utc_timestamp(since))
+    return wh.history(SILVER[name].history, since=since)
 
 
 def refresh_incrementally(wh: Warehouse, name: str, batch: DataFrame) -> DataFrame:

@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from strata.functions.time import utc_date
+from strata.functions.time import utc_date, utc_timestamp
 from strata.session import new_scratch_dir
 from strata.sources import schemas
 
@@ -78,23 +78,41 @@ class Warehouse:
 
     # ------------------------------------------------------------------ reads
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
+    def _read(self, path: str, schema: T.StructType,
+              where: list[Column] | None = None) -> DataFrame | None:
         try:
             df = self.spark.read.schema(schema).parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
             raise
+        for condition in where or []:
+            df = df.filter(condition)
         return df.select(*schema.fieldNames())
 
-    def history(self, name: str) -> DataFrame:
-        """A bronze history table: landed rows plus every appended batch."""
+    def history(self, name: str, since=None, until=None) -> DataFrame:
+        """A bronze history table: landed rows plus every appended batch.
+
+        ``since`` / ``until`` bound ``fetched_at`` (inclusive).  On appended,
+        day-partitioned batches the bounds also filter ``fetched_date``, so
+        whole day folders outside the window are never read.
+        """
         schema = schemas.HISTORY[name]
+        stamp_bounds: list[Column] = []
+        day_bounds: list[Column] = []
+        if since is not None:
+            stamp_bounds.append(F.col("fetched_at") >= utc_timestamp(since))
+            day_bounds.append(F.col(PARTITION_COLUMN) >= utc_date(utc_timestamp(since)))
+        if until is not None:
+            stamp_bounds.append(F.col("fetched_at") <= utc_timestamp(until))
+            day_bounds.append(F.col(PARTITION_COLUMN) <= utc_date(utc_timestamp(until)))
         parts = []
         if self.landed:
-            parts.append(self._read(f"{self.landed}/{name}.parquet", schema))
+            parts.append(self._read(f"{self.landed}/{name}.parquet", schema, stamp_bounds))
         if self.root:
-            parts.append(self._read(self.path("bronze", name), schema))
+            appended_bounds = stamp_bounds + (day_bounds if name in schemas.DATE_PARTITIONED
+                                              else [])
+            parts.append(self._read(self.path("bronze", name), schema, appended_bounds))
         parts = [p for p in parts if p is not None]
         if not parts:
             return self.spark.createDataFrame([], schema)

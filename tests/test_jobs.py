@@ -153,3 +153,15 @@ def test_daily_refresh_writes_every_layer(spark):
     assert all(counts[("silver", name)] > 0 for name in SILVER)
     assert counts[("gold", "profile")] > 0
     assert counts[("report", "top10_total")] == 10
+
+
+def test_bounded_history_prunes_appended_day_folders(spark):
+    wh = Warehouse.scratch(spark, _dir("odd"))
+    wh.append(wh.history("creature_stats"), "creature_stats", batch_id="rcopy")
+    bounded = wh.history("creature_stats", since="2025-06-01 00:00:00")
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(fetched_date" in plan
+    everything = wh.history("creature_stats")
+    expected = everything.filter(F.col("fetched_at") >= F.lit("2025-06-01 00:00:00+00:00")
+                                 .cast("timestamp")).count()
+    assert bounded.count() == expected
