@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.graph import hierarchy_levels
+from strata.operators.latest import latest_per_key
 from strata.operators.modeling import BROADCAST_MAX_ROWS, pivot_wide, product_by, sparse_lookup
 from strata.plans.silver import run_concurrently, silver_frame
 from strata.sources import schemas
@@ -35,6 +36,9 @@ PIVOT_STATS = {
     "speed": "speed",
 }
 
+# Detail columns the profile reads.
+PROFILE_DETAIL_COLUMNS = ["creature_id", "height", "weight", "base_experience"]
+
 # Type slot -> profile column.
 TYPE_SLOTS = {1: "primary_type", 2: "secondary_type"}
 
@@ -164,8 +168,24 @@ class Gold:
     def effectiveness(self) -> DataFrame:
         return effectiveness(self.silver("types"), self.silver("relations"))
 
+    def profile_details(self) -> DataFrame:
+        """Silver details without the stored document.
+
+        From bronze, the newest row per creature is chosen over the columns
+        the profile reads (stamp, then height, weight, base experience):
+        rows tied on all of them differ only in ``raw_json``, so the chosen
+        values equal silver's and the large document is never read or
+        shuffled.
+        """
+        if self.from_tables:
+            return self.silver("details").select(*PROFILE_DETAIL_COLUMNS)
+        history = self.wh.history("creature_details").select(*PROFILE_DETAIL_COLUMNS,
+                                                                "fetched_at")
+        return latest_per_key(history, ["creature_id"], "fetched_at",
+                              PROFILE_DETAIL_COLUMNS[1:])
+
     def profile(self) -> DataFrame:
-        return profile(self.silver("species"), self.silver("details"), self.silver("stats"),
+        return profile(self.silver("species"), self.profile_details(), self.silver("stats"),
                        self.silver("types"))
 
     def hierarchy(self, distinct_roots: bool = True) -> DataFrame:
