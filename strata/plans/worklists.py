@@ -98,3 +98,63 @@ def next_detail_batch(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
     """The next capped batch of the detail work list, lowest ids first."""
     work = detail_worklist(Warehouse.read_only(spark, data_dir))
     return take_batch(work.select("id", "url"), ["id"], n)
+
+
+# ------------------------------------------------------------- load progress
+
+def _url_states(responses: DataFrame) -> DataFrame:
+    """Per requested URL: whether any landed response is usable (200 and a JSON object)."""
+    from strata.functions.json import document, parse_variant
+    from pyspark.sql import types as T
+
+    probe = T.StructType([T.StructField("id", T.LongType())])
+    is_usable = (F.col("status_code") == 200) & document(parse_variant("body"), probe).isNotNull()
+    return responses.groupBy("request_url").agg(
+        F.max(F.coalesce(is_usable, F.lit(False))).alias("_usable"))
+
+
+def _progress(load: str, universe: DataFrame, pending_urls: DataFrame,
+              states: DataFrame) -> DataFrame:
+    """One progress row: keys, loaded, and pending split by what has been landed for them."""
+    pending_state = (pending_urls.join(states, pending_urls["url"] == states["request_url"],
+                                       "left")
+                     .select(F.lit(True).alias("_pending"), "_usable"))
+    keys = universe.select(F.lit(False).alias("_pending"),
+                           F.lit(None).cast("boolean").alias("_usable"))
+    pending = F.col("_pending")
+    counts = keys.unionByName(pending_state).agg(
+        F.count(F.when(~pending, 1)).alias("keys"),
+        F.count(F.when(pending, 1)).alias("pending"),
+        F.count(F.when(pending & F.col("_usable"), 1)).alias("pending_ready"),
+        F.count(F.when(pending & ~F.col("_usable"), 1)).alias("pending_failed"),
+        F.count(F.when(pending & F.col("_usable").isNull(), 1)).alias("pending_unfetched"))
+    return counts.select(
+        F.lit(load).alias("load"), "keys", (F.col("keys") - F.col("pending")).alias("loaded"),
+        "pending", "pending_ready", "pending_failed", "pending_unfetched")
+
+
+def progress_of_loads(wh: Warehouse) -> DataFrame:
+    """Backlog of each incremental load.
+
+    Per load: the keys it covers, how many are loaded, and the pending ones
+    split into ready (a usable response has landed, the next run loads it),
+    failed (only unusable responses landed) and unfetched (nothing landed).
+    """
+    states = _url_states(wh.history("api_responses"))
+    roster = newest_roster_rows(wh.history("creature_roster")).select("id", "url")
+    details = _progress("details", roster, detail_worklist(wh).select("url"), states)
+    species_ids = (wh.history("creature_roster").filter(F.col("id").isNotNull())
+                   .select("id").distinct())
+    species = _progress("species", species_ids,
+                        species_worklist(wh).select(F.col("species_url").alias("url")), states)
+    chain_urls = (wh.history("creature_species").filter(F.col("evolution_chain_url").isNotNull())
+                  .select("evolution_chain_url").distinct())
+    chains = _progress("chains", chain_urls, chain_worklist(wh), states)
+    relations = _progress("relations", latest_type_listing(wh),
+                          relation_worklist(wh).select("url"), states)
+    return details.unionByName(species).unionByName(chains).unionByName(relations)
+
+
+def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlog of the details, species, chains and relations loads."""
+    return progress_of_loads(Warehouse.read_only(spark, data_dir))
