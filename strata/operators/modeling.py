@@ -7,23 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when a count proves it small.
-
-    Beyond the bound the DataFrame is returned unhinted and the join shuffles
-    (adaptive execution may still broadcast it once it sees the real size).
-    Only call this on sides that are small by nature, such as a domain of
-    distinct labels; the count is one cheap job over them.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def pivot_wide(df: DataFrame, keys: Sequence[str], name_col: str, value_col: str,
                columns: Mapping[object, str], agg: str = "max",
                total: str | None = None) -> DataFrame:
@@ -66,12 +49,3 @@ def sparse_lookup(df: DataFrame, matrix: DataFrame, on: Mapping[str, str], value
     joined = df.join(renamed, cond, "left")
     return joined.select(*df.columns,
                          F.coalesce(F.col("_m_value"), F.lit(default)).alias(out or value))
-
-
-def label_domain(*columns: Column, name: str, df_list: Sequence[DataFrame]) -> DataFrame:
-    """Distinct values drawn from several DataFrames' columns (one per DataFrame)."""
-    parts = [df.select(col.alias(name)) for df, col in zip(df_list, columns)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.distinct()

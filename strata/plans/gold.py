@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from strata.operators.graph import hierarchy_levels
 from strata.operators.latest import latest_per_key
-from strata.operators.modeling import BROADCAST_MAX_ROWS, pivot_wide, product_by, sparse_lookup
+from strata.operators.modeling import pivot_wide, product_by, sparse_lookup
 from strata.plans.silver import run_concurrently, silver_frame
 from strata.sources import schemas
 from strata.sources.warehouse import Warehouse
 
 # Label written by a type with no relations at all, so it still counts as loaded.
 NO_RELATION_TARGET = "none"
+# Largest number of attacking types a chart is built for (the domain is read once).
+MAX_ATTACKERS = 10_000
 # Multiplier of an attacker/defender pair the relation table does not list.
 NEUTRAL_MULTIPLIER = 1.0
 
@@ -44,21 +46,29 @@ TYPE_SLOTS = {1: "primary_type", 2: "secondary_type"}
 
 
 def dense_chart(relations: DataFrame, attackers: DataFrame, defenders: DataFrame,
-                max_cells: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """(attacker, defender, damage_multiplier) for every pair of two small domains.
-
-    Both domains are distinct type names.  Their sizes are counted once; when
-    the product is within ``max_cells`` the pairs are built by broadcasting
-    the defenders and the finished chart is marked for broadcast, otherwise
-    both stay shuffle-based.  Returns the chart and whether it is small.
+                max_attackers: int = MAX_ATTACKERS) -> tuple[DataFrame, bool]:
+    """(attacker, defender, damage_multiplier) for every attacker and defender name.
+
+    Attackers are the distinct relation sources: a domain bounded by the
+    number of types.  Its size is checked, its names are read once and each
+    defender row is expanded over them as a literal array (no join, no
+    pairing of two data sets).  The sparse relation table is then looked up
+    per cell; a missing cell is 1.0.  Returns the chart and whether its size
+    is within the broadcast bound (the caller may broadcast it).
     """
-    n_attackers, n_defenders = attackers.count(), defenders.count()
-    small = n_attackers * n_defenders <= max_cells
-    pairs = attackers.crossJoin(F.broadcast(defenders) if n_defenders <= max_cells else defenders)
-    chart = sparse_lookup(pairs, relations.select("source", "target", "damage_multiplier"),
+    names = [r[0] for r in attackers.limit(max_attackers + 1).collect()]
+    if len(names) > max_attackers:
+        raise ValueError(f"more than {max_attackers} attacking types; not a type chart")
+    if not names:
+        empty = defenders.select(F.lit(None).cast("string").alias("attacker"), "defender",
+                                 F.lit(None).cast("double").alias("damage_multiplier"))
+        return empty.filter(F.lit(False)), True
+    cells = defenders.select(
+        F.explode(F.array(*[F.lit(n) for n in names])).alias("attacker"), "defender")
+    chart = sparse_lookup(cells, relations.select("source", "target", "damage_multiplier"),
                           {"attacker": "source", "defender": "target"},
                           "damage_multiplier", NEUTRAL_MULTIPLIER)
-    return (F.broadcast(chart) if small else chart), small
+    return chart, True
 
 
 def type_sets(types: DataFrame) -> DataFrame:
