@@ -5,11 +5,11 @@ Every load follows the same shape:
 1. compute its work list against the tables it writes (anti joins),
 2. pick the newest usable response (status 200, body parses) per request URL,
 3. shred the documents with declared schemas (unknown fields ignored),
-4. land the batch once in the run folder, then append it to the histories.
+4. append the batch to its history (one ``batch=<run id>`` folder).
 
-Landing before appending matters: the work list reads the very tables being
-appended to, and a load that writes several tables must write the same
-batch to each.  Responses that cannot be used are written to the run's
+The details load writes five tables from one batch of documents, so it
+lands the parsed documents once in the run folder and shreds every table
+from that copy; all five appends then see the same batch.  Responses that cannot be used are written to the run's
 ``skipped`` folder with a reason and stay pending for the next run.  Loads
 are at-least-once: a rerun after a stop loads the ids still pending, and
 silver collapses any repeated rows.
@@ -87,9 +87,15 @@ class Load:
         if skipped:
             log.warning("run %s: %d responses unusable, left pending", self.run_id, skipped)
 
-    def append(self, landed: DataFrame, table: str) -> DataFrame:
-        self.wh.append(landed, table, batch_id=self.run_id)
-        return landed
+    def append(self, rows: DataFrame, table: str) -> DataFrame:
+        """Append the run's rows to a history; return them as stored.
+
+        The work list was planned before the write, over the files listed
+        then, so appending to a table the plan reads is safe; a retried task
+        re-reads the same files.
+        """
+        self.wh.append(rows, table, batch_id=self.run_id)
+        return self.wh.read_batch(table, self.run_id)
 
 
 def _newest_documents(load: Load, work: DataFrame, url_col: str, schema,
@@ -111,9 +117,7 @@ def load_catalog(load: Load) -> DataFrame:
     entries = pages.select(F.explode("doc.results").alias("r")).select(
         id_from_url(F.col("r.url")).alias("id"), F.col("r.name").alias("name"),
         F.col("r.url").alias("url"))
-    landed = load.land(load.stamp(entries).select(*schemas.ROSTER.fieldNames()),
-                       "creature_roster")
-    return load.append(landed, "creature_roster")
+    return load.append(load.stamp(entries), "creature_roster")
 
 
 def load_details(load: Load) -> DataFrame:
@@ -124,11 +128,9 @@ def load_details(load: Load) -> DataFrame:
     docs = load.stamp(found.select(F.col("doc.id").alias("creature_id"), "body", "doc"))
     # The parsed batch is landed once; all five appends read this one copy.
     landed = load.land(docs, "documents")
-    details = load.append(load.land(shred.details_rows(landed), "creature_details"),
-                          "creature_details")
     for table, rows in shred.CHILD_TABLES.items():
-        load.append(load.land(rows(landed), table), table)
-    return details
+        load.append(rows(landed), table)
+    return load.append(shred.details_rows(landed), "creature_details")
 
 
 def load_species(load: Load) -> DataFrame:
@@ -142,9 +144,7 @@ def load_species(load: Load) -> DataFrame:
         F.col("doc.color.name").alias("color"), F.col("doc.shape.name").alias("shape"),
         F.coalesce(F.col("doc.habitat.name"), F.lit("")).alias("habitat"),
         F.col("doc.generation.name").alias("generation"))
-    landed = load.land(load.stamp(rows).select(*schemas.SPECIES.fieldNames()),
-                       "creature_species")
-    return load.append(landed, "creature_species")
+    return load.append(load.stamp(rows), "creature_species")
 
 
 def species_ids_by_name(species: DataFrame) -> DataFrame:
@@ -171,9 +171,7 @@ def load_chains(load: Load) -> DataFrame:
     child = names.select(F.col("species_name").alias("child_name"),
                          F.col("creature_id").alias("to_creature"))
     edges = links.join(parent, "parent_name", "left").join(child, "child_name", "left")
-    landed = load.land(load.stamp(edges).select(*schemas.EDGES.fieldNames()),
-                       "evolution_edges")
-    return load.append(landed, "evolution_edges")
+    return load.append(load.stamp(edges), "evolution_edges")
 
 
 def load_relations(load: Load) -> DataFrame:
@@ -184,9 +182,7 @@ def load_relations(load: Load) -> DataFrame:
     rows = labelled_edges(found.select(F.col("name").alias("source"), "doc"), ["source"],
                           RELATION_WEIGHTS, target="target", weight="damage_multiplier",
                           sentinel=NO_RELATIONS)
-    landed = load.land(load.stamp(rows).select(*schemas.RELATIONS.fieldNames()),
-                       "type_relations")
-    return load.append(landed, "type_relations")
+    return load.append(load.stamp(rows), "type_relations")
 
 
 # ------------------------------------------------------------- entry points

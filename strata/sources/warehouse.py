@@ -148,6 +148,12 @@ class Warehouse:
         else:
             df.write.mode("overwrite").parquet(target)
 
+    def read_batch(self, name: str, batch_id: str) -> DataFrame:
+        """The rows one append wrote to a bronze history, as stored."""
+        schema = schemas.HISTORY[name]
+        df = self._read(f"{self.path('bronze', name)}/{BATCH_COLUMN}={batch_id}", schema)
+        return df if df is not None else self.spark.createDataFrame([], schema)
+
     def replace(self, df: DataFrame, layer: str, name: str, schema: T.StructType,
                 partition_by_date: bool = False, sort_by: list[str] | None = None) -> DataFrame:
         """Replace a table in full and return it as read back from storage."""

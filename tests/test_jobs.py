@@ -165,3 +165,29 @@ def test_bounded_history_prunes_appended_day_folders(spark):
     expected = everything.filter(F.col("fetched_at") >= F.lit("2025-06-01 00:00:00+00:00")
                                  .cast("timestamp")).count()
     assert bounded.count() == expected
+
+
+def test_shred_stream_restart_loses_and_repeats_nothing(spark, scratch):
+    responses = Warehouse.read_only(spark, _dir("odd")).history("api_responses")
+    rows = responses.orderBy("response_id").collect()
+    landing = f"{scratch}/landing"
+    spark.createDataFrame(rows[: len(rows) // 2], responses.schema).write.parquet(landing)
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    checkpoint = f"{scratch}/checkpoint"
+
+    def run():
+        source = spark.readStream.schema(schemas.API_RESPONSES).parquet(landing)
+        streaming.start_shred_details(wh, source, checkpoint).awaitTermination()
+
+    run()
+    spark.createDataFrame(rows[len(rows) // 2:], responses.schema).write.mode("append").parquet(
+        landing)
+    run()
+    run()
+    docs = streaming.shredded_documents(wh)
+    expected = (responses.filter((F.col("resource") == "creature") & (F.col("status_code") == 200))
+                .filter(F.try_variant_get(F.try_parse_json("body"), "$", "struct<id:bigint>")
+                        .isNotNull()))
+    assert docs.count() == expected.count()
+    assert docs.select("response_id").distinct().count() == docs.count()
+    assert wh.history("creature_details").count() == docs.count()
