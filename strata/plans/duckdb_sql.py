@@ -3,7 +3,7 @@
 Each ``<name>.sql`` file beside the plan modules (and beside the streaming
 jobs) is written against the history tables registered as views under their
 own names.  A statement may use other statements by name (``silver_types``,
-``gold_profile``, helpers whose names start with ``_``); ``reference_sql``
+``gold_profile``, helpers whose names start with ``_``); ``duckdb_statement``
 prepends those as common table expressions in dependency order.
 """
 
@@ -24,7 +24,7 @@ def _files() -> dict[str, Path]:
 
 
 def statements() -> list[str]:
-    """Names of the queries that have a reference statement."""
+    """Names of the queries that have a DuckDB statement."""
     return [name for name in _files() if not name.startswith("_")]
 
 
@@ -41,7 +41,7 @@ def _dependencies(name: str, known: dict[str, Path], seen: list[str]) -> None:
                 seen.append(other)
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The full DuckDB statement for query ``name``, dependencies included."""
     known = _files()
     deps: list[str] = []

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans.reference_sql import reference_sql, statements
+from strata.plans.duckdb_sql import duckdb_statement, statements
 from tests.compare import difference, duckdb_rows, spark_rows
 from tests.conftest import data_root
 from tests.registry import job
@@ -23,8 +23,8 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_statement(spark, name, dataset):
+def test_matches_duckdb_statement(spark, name, dataset):
     data_dir = f"{data_root()}/{dataset}"
-    expected = duckdb_rows(data_dir, reference_sql(name))
+    expected = duckdb_rows(data_dir, duckdb_statement(name))
     actual = spark_rows(job(name)(spark, data_dir))
     assert actual == expected, difference(expected, actual)
