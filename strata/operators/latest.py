@@ -25,7 +25,7 @@ from strata.functions.time import utc_timestamp
 def newest_first(ts: str) -> list[Column]:
     """Ordering terms that put the greatest timestamp first and NULL last."""
     col = F.col(ts)
-    return [col.isNull(), -F.unix_micros(col)]
+    return [col.isNull(), F.bitwise_not(F.unix_micros(col))]
 
 
 def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
@@ -37,10 +37,14 @@ def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
 
 
 def descending_nulls_last(columns: Sequence[str]) -> list[Column]:
-    """Ordering terms for descending order of numeric columns, NULLs last."""
+    """Ordering terms for descending order of integer columns, NULLs last.
+
+    ``bitwise_not`` (``-x - 1``) reverses the order and, unlike negation,
+    cannot overflow on the smallest 64-bit value under ANSI arithmetic.
+    """
     terms: list[Column] = []
     for name in columns:
-        terms += [F.col(name).isNull(), -F.col(name)]
+        terms += [F.col(name).isNull(), F.bitwise_not(F.col(name))]
     return terms
 
 
