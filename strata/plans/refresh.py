@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import ingest, reports
 from strata.plans.gold import Gold, write_gold
-from strata.plans.silver import SILVER, write_silver
+from strata.plans.silver import SILVER, run_concurrently, write_silver
 from strata.sources.warehouse import Warehouse, new_run_id
 
 # Loads in dependency order.
@@ -71,8 +71,9 @@ def run_refresh(wh: Warehouse, run_ts=ingest.DEFAULT_RUN_TS) -> DataFrame:
 
     for name, job in LOADS:
         count("load", name, job(ingest.Load(wh, run_ts, f"{run_id}-{name}")))
-    for name in SILVER:
-        count("silver", name, write_silver(wh, name))
+    silver = run_concurrently({name: (lambda n=name: write_silver(wh, n)) for name in SILVER}, 4)
+    for name, df in silver.items():
+        count("silver", name, df)
     for name, df in write_gold(wh, from_tables=True).items():
         count("gold", name, df)
     for name, df in refresh_reports(wh).items():
