@@ -28,7 +28,7 @@ from strata.operators.latest import latest_per_key
 from strata.operators.nested import labelled_edges, tree_to_edges
 from strata.operators.worklist import take_batch
 from strata.plans import shred
-from strata.plans.worklists import (CHAIN_URL_PREFIX, chain_worklist, detail_worklist,
+from strata.plans.worklists import (chain_worklist, detail_worklist,
                                     relation_worklist, species_worklist)
 from strata.sources import schemas
 from strata.sources.responses import failure_reason, newest_per_url, usable

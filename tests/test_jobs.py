@@ -7,7 +7,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from strata.operators.latest import latest_per_key
 from strata.plans import history, ingest, reports, silver
 from strata.plans.refresh import run_refresh
 from strata.plans.silver import SILVER, current_state
