@@ -37,3 +37,33 @@ def test_bootstrap_gives_typed_empty_histories(spark, scratch):
     assert moves.count() == 0
     assert moves.columns == ["creature_id", "move_name", "learn_method", "level_learned_at",
                              "fetched_at"]
+
+
+def test_fetched_documents_drain_the_species_work_list(spark):
+    import json
+
+    from strata.plans.ingest import Load, load_species
+    from strata.plans.worklists import species_worklist
+    from tests.conftest import data_root
+
+    wh = Warehouse.scratch(spark, f"{data_root()}/sf0.001")
+    work = species_worklist(wh)
+    pending = work.count()
+    assert pending > 0
+
+    def species_fetcher(url: str):
+        # Made-up species documents for the test.
+        creature = int(url.rstrip("/").rsplit("/", 1)[-1])
+        return 200, json.dumps({"id": creature, "name": f"made-up-{creature}",
+                                "color": {"name": "red"}, "shape": None,
+                                "generation": {"name": "generation-01"},
+                                "evolution_chain": {"url": "https://catalog.example/x/1/"}})
+
+    fetched = fetch_responses(work, "species_url", "creature-species", species_fetcher,
+                              "2026-02-01 00:00:00", partitions=4)
+    wh.append(fetched, "api_responses", batch_id="rspecies")
+    loaded = load_species(Load(wh, "2026-02-01 00:00:00"))
+    rows = loaded.collect()
+    assert len(rows) == pending
+    assert all(r.species_name == f"made-up-{r.creature_id}" and r.habitat == "" for r in rows)
+    assert species_worklist(wh).count() == 0
