@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import utc_timestamp
 from strata.operators.latest import ascending_nulls_last, first_per_key, latest_as_of, latest_per_key
-from strata.plans.silver import SILVER
+from strata.plans.silver import SILVER, current_state
 from strata.sources.warehouse import Warehouse
 
 # Default moment for the time-travel query: the middle of the loaded history.
@@ -67,6 +67,19 @@ def types_of_newest_fetch(types: DataFrame) -> DataFrame:
             .select("creature_id", "type_name", "slot"))
 
 
+def replaced_type_rows(types: DataFrame) -> DataFrame:
+    """Current (silver) type rows that the creature's newest document no longer lists.
+
+    Silver keeps state per (creature, type), so a type replaced by a later
+    fetch survives there; these are those rows, with when they were last seen.
+    """
+    current = current_state(types, "types")
+    newest = types_of_newest_fetch(types).select("creature_id", "type_name").distinct()
+    return (current.join(newest, ["creature_id", "type_name"], "left_anti")
+            .select("creature_id", "type_name", "slot",
+                    F.col("fetched_at").alias("last_seen_at")))
+
+
 def validity_intervals(history: DataFrame, keys: list[str], values: list[str],
                        ts: str = "fetched_at") -> DataFrame:
     """Runs of unchanged values per key: (keys, values, valid_from, valid_to, is_current).
@@ -128,3 +141,9 @@ def types_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types listed by each creature's newest loaded document only."""
     types = Warehouse.read_only(spark, data_dir).history("creature_types")
     return types_of_newest_fetch(types)
+
+
+def replaced_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type rows kept by silver although the newest document no longer lists them."""
+    types = Warehouse.read_only(spark, data_dir).history("creature_types")
+    return replaced_type_rows(types)
