@@ -198,3 +198,23 @@ def test_validity_intervals_merge_runs(spark):
     assert got == sorted([(1, "hp", 5, 0, ts(0), ts(2), False), (1, "hp", 6, 0, ts(2), ts(3), False),
                           (1, "hp", 5, 0, ts(3), ts(4), False),
                           (1, "hp", None, None, ts(4), None, True)], key=repr)
+
+
+# ---------------------------------------------------------------- time zones
+
+def test_utc_helpers_ignore_the_session_time_zone(spark):
+    from strata.functions.time import utc_date, utc_hour, utc_timestamp
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.range(1).select(
+            utc_date(utc_timestamp("2024-03-02 01:30:00")).alias("day"),
+            F.unix_micros(utc_hour(utc_timestamp("2024-03-02 01:30:00"))).alias("hour"),
+            F.unix_micros(utc_timestamp("2024-03-02 01:30:00")).alias("stamp")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    midnight = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc).timestamp()
+    assert row.day == dt.date(2024, 3, 2)
+    assert row.hour == int((midnight + 3600) * 1_000_000)
+    assert row.stamp == int((midnight + 5400) * 1_000_000)
