@@ -31,7 +31,8 @@ from strata.plans import shred
 from strata.plans.worklists import (chain_worklist, detail_worklist,
                                     relation_worklist, species_worklist)
 from strata.sources import schemas
-from strata.sources.responses import failure_reason, newest_per_url, usable
+from strata.functions.json import document, parse_variant
+from strata.sources.responses import STATUS_OK, failure_reason, newest_per_url, usable
 from strata.sources.warehouse import Warehouse, new_run_id
 
 log = logging.getLogger(__name__)
@@ -59,11 +60,22 @@ class Load:
         self.run_ts = utc_timestamp(run_ts)
         self.batch_size = batch_size
 
-    def capped(self, work: DataFrame, key: str) -> DataFrame:
-        """The work list, or its first ``batch_size`` keys when the run is capped."""
+    def capped(self, work: DataFrame, key: str, url_col: str) -> DataFrame:
+        """The work list, or its first ``batch_size`` keys when the run is capped.
+
+        Keys whose URL has a usable response come first, lowest key first;
+        keys with only failed or no responses come last, so they cannot
+        fill every capped batch and starve the rest.
+        """
         if self.batch_size is None:
             return work
-        return take_batch(work, [key], self.batch_size)
+        ready = (self.responses().filter(F.col("status_code") == STATUS_OK)
+                 .withColumn("_doc", document(parse_variant("body"), schemas.OBJECT_PROBE))
+                 .filter(F.col("_doc").isNotNull())
+                 .select(F.col("request_url").alias("_ready_url")).distinct())
+        ranked = work.join(ready, work[url_col] == ready["_ready_url"], "left").select(
+            *work.columns, F.col("_ready_url").isNull().alias("_later"))
+        return take_batch(ranked, ["_later", key], self.batch_size).drop("_later")
 
     def responses(self) -> DataFrame:
         return self.wh.history("api_responses")
@@ -122,7 +134,7 @@ def load_catalog(load: Load) -> DataFrame:
 
 def load_details(load: Load) -> DataFrame:
     """Fetch documents of ids missing from any detail table; shred into all five."""
-    work = load.capped(detail_worklist(load.wh).select("id", "url"), "id")
+    work = load.capped(detail_worklist(load.wh).select("id", "url"), "id", "url")
     load.skip(work, "url")
     found = _newest_documents(load, work, "url", schemas.CREATURE_DOC)
     docs = load.stamp(found.select(F.col("doc.id").alias("creature_id"), "body", "doc"))
@@ -135,7 +147,7 @@ def load_details(load: Load) -> DataFrame:
 
 def load_species(load: Load) -> DataFrame:
     """Fetch species documents for roster ids with no species row."""
-    work = load.capped(species_worklist(load.wh), "id")
+    work = load.capped(species_worklist(load.wh), "id", "species_url")
     load.skip(work, "species_url")
     found = _newest_documents(load, work, "species_url", schemas.SPECIES_DOC)
     rows = found.select(
@@ -176,7 +188,8 @@ def load_chains(load: Load) -> DataFrame:
 
 def load_relations(load: Load) -> DataFrame:
     """Fetch relation documents of listed types never loaded as a source."""
-    work = load.capped(relation_worklist(load.wh).select("name", "url").distinct(), "name")
+    work = load.capped(relation_worklist(load.wh).select("name", "url").distinct(), "name",
+                       "url")
     load.skip(work, "url")
     found = _newest_documents(load, work, "url", schemas.TYPE_DOC)
     rows = labelled_edges(found.select(F.col("name").alias("source"), "doc"), ["source"],

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.json import document, parse_variant
 from strata.functions.urls import url_from_id
 from strata.operators.worklist import missing_in_any, pending, take_batch
 from strata.plans.history import newest_roster_rows
@@ -104,11 +105,8 @@ def next_detail_batch(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
 
 def _url_states(responses: DataFrame) -> DataFrame:
     """Per requested URL: whether any landed response is usable (200 and a JSON object)."""
-    from strata.functions.json import document, parse_variant
-    from pyspark.sql import types as T
-
-    probe = T.StructType([T.StructField("id", T.LongType())])
-    is_usable = (F.col("status_code") == 200) & document(parse_variant("body"), probe).isNotNull()
+    is_usable = ((F.col("status_code") == 200)
+                 & document(parse_variant("body"), schemas.OBJECT_PROBE).isNotNull())
     return responses.groupBy("request_url").agg(
         F.max(F.coalesce(is_usable, F.lit(False))).alias("_usable"))
 

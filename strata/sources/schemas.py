@@ -77,6 +77,10 @@ STATS_PIVOT = _struct(("creature_id", _L), ("species_name", _S), ("hp", _L), ("a
 
 # ---------------------------------------------------------------- JSON payloads
 
+# Reading any struct from a JSON value gives NULL unless the value is an
+# object; this one-field struct is used only for that test.
+OBJECT_PROBE = _struct(("id", _L))
+
 LISTING_PAGE = _struct(("count", _L), ("next", _S),
                        ("results", T.ArrayType(_struct(("name", _S), ("url", _S)))))
 

@@ -190,3 +190,17 @@ def test_shred_stream_restart_loses_and_repeats_nothing(spark, scratch):
     assert docs.count() == expected.count()
     assert docs.select("response_id").distinct().count() == docs.count()
     assert wh.history("creature_details").count() == docs.count()
+
+
+def test_capped_runs_converge_to_one_uncapped_run(spark):
+    uncapped = ingest.load_species(ingest.Load(Warehouse.scratch(spark, _dir("sf0.01"))))
+    expected = sorted(tuple(r)[:-1] for r in uncapped.collect())
+    wh = Warehouse.scratch(spark, _dir("sf0.01"))
+    loaded = []
+    for _ in range(20):
+        batch = ingest.load_species(ingest.Load(wh, batch_size=2)).collect()
+        if not batch:
+            break
+        assert len(batch) <= 2
+        loaded += [tuple(r)[:-1] for r in batch]
+    assert sorted(loaded) == expected
