@@ -39,10 +39,16 @@ COUNTS = T.StructType([
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A history table read as a stream of its files (``<folder>/<name>.parquet``)."""
+                 max_files_per_trigger: int | None = None,
+                 file_glob: str | None = None) -> DataFrame:
+    """A history table read as a stream of the Parquet files landing in ``folder``.
+
+    By default the files of table ``name`` are the ones named
+    ``<name>.parquet``; pass ``file_glob`` (e.g. ``"*.parquet"``) when the
+    folder holds only that table's part files.
+    """
     reader = spark.readStream.schema(schemas.HISTORY[name]).option(
-        "pathGlobFilter", f"{name}.parquet")
+        "pathGlobFilter", file_glob or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
