@@ -9,10 +9,11 @@ Every load follows the same shape:
 
 The details load writes five tables from one batch of documents, so it
 lands the parsed documents once in the run folder and shreds every table
-from that copy; all five appends then see the same batch.  Responses that cannot be used are written to the run's
-``skipped`` folder with a reason and stay pending for the next run.  Loads
-are at-least-once: a rerun after a stop loads the ids still pending, and
-silver collapses any repeated rows.
+from that copy; all five appends then see the same batch.  Work-list URLs
+without any usable response are written to the run's ``skipped`` folder
+with the reason of their newest response and stay pending for the next run.
+Loads are at-least-once: a rerun after a stop loads the ids still pending,
+and silver collapses any repeated rows.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.json import document, parse_variant
 from strata.functions.time import utc_timestamp
 from strata.functions.urls import id_from_url
 from strata.operators.latest import latest_per_key
@@ -31,7 +33,6 @@ from strata.plans import shred
 from strata.plans.worklists import (chain_worklist, detail_worklist,
                                     relation_worklist, species_worklist)
 from strata.sources import schemas
-from strata.functions.json import document, parse_variant
 from strata.sources.responses import STATUS_OK, failure_reason, newest_per_url, usable
 from strata.sources.warehouse import Warehouse, new_run_id
 
@@ -87,17 +88,23 @@ class Load:
     def land(self, df: DataFrame, name: str) -> DataFrame:
         return self.wh.land(df, self.run_id, name)
 
-    def skip(self, requested: DataFrame, url_col: str) -> None:
-        """Record work-list URLs whose newest response is unusable; they stay pending."""
-        newest = newest_per_url(self.responses().join(
-            requested.select(F.col(url_col).alias("request_url")).distinct(), "request_url",
-            "left_semi"))
-        bad = newest.select("response_id", "request_url", "status_code", "fetched_at",
-                            failure_reason(F.col("status_code"), F.col("body")).alias("reason"))
-        bad = self.land(bad.filter(F.col("reason").isNotNull()), "skipped")
-        skipped = bad.count()
+    def skip(self, requested: DataFrame, url_col: str, found: DataFrame) -> None:
+        """Record work-list URLs left without a usable response; they stay pending.
+
+        The reason is that of the URL's newest response, or 'missing' when
+        nothing has landed for it.
+        """
+        urls = requested.select(F.col(url_col).alias("request_url")).distinct()
+        unusable = urls.join(found.select("request_url"), "request_url", "left_anti")
+        newest = newest_per_url(self.responses().join(unusable, "request_url", "left_semi"))
+        reasons = unusable.join(newest, "request_url", "left").select(
+            "request_url", "response_id", "status_code", "fetched_at",
+            F.coalesce(failure_reason(F.col("status_code"), F.col("body")),
+                       F.lit("missing")).alias("reason"))
+        skipped = self.land(reasons, "skipped").count()
         if skipped:
-            log.warning("run %s: %d responses unusable, left pending", self.run_id, skipped)
+            log.warning("run %s: %d work-list URLs without a usable response, left pending",
+                        self.run_id, skipped)
 
     def append(self, rows: DataFrame, table: str) -> DataFrame:
         """Append the run's rows to a history; return them as stored.
@@ -135,8 +142,8 @@ def load_catalog(load: Load) -> DataFrame:
 def load_details(load: Load) -> DataFrame:
     """Fetch documents of ids missing from any detail table; shred into all five."""
     work = load.capped(detail_worklist(load.wh).select("id", "url"), "id", "url")
-    load.skip(work, "url")
     found = _newest_documents(load, work, "url", schemas.CREATURE_DOC)
+    load.skip(work, "url", found)
     docs = load.stamp(found.select(F.col("doc.id").alias("creature_id"), "body", "doc"))
     # The parsed batch is landed once; all five appends read this one copy.
     landed = load.land(docs, "documents")
@@ -148,8 +155,8 @@ def load_details(load: Load) -> DataFrame:
 def load_species(load: Load) -> DataFrame:
     """Fetch species documents for roster ids with no species row."""
     work = load.capped(species_worklist(load.wh), "id", "species_url")
-    load.skip(work, "species_url")
     found = _newest_documents(load, work, "species_url", schemas.SPECIES_DOC)
+    load.skip(work, "species_url", found)
     rows = found.select(
         F.col("id").alias("creature_id"), F.col("doc.name").alias("species_name"),
         F.col("doc.evolution_chain.url").alias("evolution_chain_url"),
@@ -170,8 +177,8 @@ def species_ids_by_name(species: DataFrame) -> DataFrame:
 def load_chains(load: Load) -> DataFrame:
     """Fetch every unloaded chain document and append one edge per parent-child link."""
     work = chain_worklist(load.wh)
-    load.skip(work, "url")
     found = _newest_documents(load, work, "url", schemas.CHAIN_DOC_VARIANT)
+    load.skip(work, "url", found)
     trees = load.land(found.select(F.col("doc.id").alias("chain_id"),
                                    F.col("doc.chain").alias("root")), "trees")
     links = tree_to_edges(trees, "chain_id", "root", "$.evolves_to", "$.species.name",
@@ -190,8 +197,8 @@ def load_relations(load: Load) -> DataFrame:
     """Fetch relation documents of listed types never loaded as a source."""
     work = load.capped(relation_worklist(load.wh).select("name", "url").distinct(), "name",
                        "url")
-    load.skip(work, "url")
     found = _newest_documents(load, work, "url", schemas.TYPE_DOC)
+    load.skip(work, "url", found)
     rows = labelled_edges(found.select(F.col("name").alias("source"), "doc"), ["source"],
                           RELATION_WEIGHTS, target="target", weight="damage_multiplier",
                           sentinel=NO_RELATIONS)

@@ -204,3 +204,16 @@ def test_capped_runs_converge_to_one_uncapped_run(spark):
         assert len(batch) <= 2
         loaded += [tuple(r)[:-1] for r in batch]
     assert sorted(loaded) == expected
+
+
+def test_skipped_urls_are_recorded_with_a_reason(spark):
+    from strata.plans.worklists import species_worklist
+
+    wh = Warehouse.scratch(spark, _dir("sf0.01"))
+    pending = species_worklist(wh).count()
+    load = ingest.Load(wh)
+    loaded = ingest.load_species(load).count()
+    skipped = spark.read.parquet(wh.run_path(load.run_id, "skipped"))
+    assert skipped.count() == pending - loaded
+    assert {r.reason for r in skipped.select("reason").distinct().collect()} <= {
+        "status", "unparsable", "missing"}
