@@ -1,8 +1,14 @@
 """Where the three layers live, and how they are read and written.
 
-A warehouse is a root folder with one sub-folder per layer (``bronze``,
-``silver``, ``gold``) and one Parquet table folder per table.  Bronze tables
-are append-only histories; silver and gold tables are replaced in full.
+A warehouse is a root folder with one sub-folder per layer and one Parquet
+table folder per table:
+
+* ``bronze/<table>/batch=<id>/`` -- append-only histories, one folder per batch;
+* ``silver/``, ``gold/`` -- current state and models, replaced in full;
+* ``silver_merged/`` -- current state kept up to date by merges;
+* ``replay/``, ``quarantine/``, ``reports/`` -- backfills, failed responses, reports;
+* ``runs/<run id>/`` -- what one load landed (parsed documents, skipped URLs);
+* ``stream/``, ``checkpoints/`` -- streaming outputs and their checkpoints.
 
 A warehouse may also name a *landed* folder: read-only history that earlier
 loads left behind as ``<landed>/<table>.parquet``.  Reading a history table
