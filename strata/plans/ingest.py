@@ -10,8 +10,9 @@ Every load follows the same shape:
 The details load writes five tables from one batch of documents, so it
 lands the parsed documents once in the run folder and shreds every table
 from that copy; all five appends then see the same batch.  Work-list URLs
-without any usable response are written to the run's ``skipped`` folder
-with the reason of their newest response and stay pending for the next run.
+without any usable response are written to the run's ``<load>_skipped``
+folder with the outcome of their newest response and stay pending for the
+next run.
 Loads are at-least-once: a rerun after a stop loads the ids still pending,
 and silver collapses any repeated rows.
 """
@@ -26,14 +27,16 @@ from pyspark.sql import functions as F
 from strata.functions.json import document, parse_variant
 from strata.functions.time import utc_timestamp
 from strata.functions.urls import id_from_url
-from strata.operators.latest import latest_per_key
+from strata.operators.latest import (descending_nulls_last, latest_per_key, newest_first,
+                                    ordering_struct)
 from strata.operators.nested import labelled_edges, tree_to_edges
 from strata.operators.worklist import take_batch
 from strata.plans import shred
+from strata.plans.silver import run_concurrently
 from strata.plans.worklists import (chain_worklist, detail_worklist,
                                     relation_worklist, species_worklist)
 from strata.sources import schemas
-from strata.sources.responses import STATUS_OK, failure_reason, newest_per_url, usable
+from strata.sources.responses import STATUS_OK, newest_per_url, usable, with_document
 from strata.sources.warehouse import Warehouse, new_run_id
 
 log = logging.getLogger(__name__)
@@ -88,24 +91,6 @@ class Load:
     def land(self, df: DataFrame, name: str) -> DataFrame:
         return self.wh.land(df, self.run_id, name)
 
-    def skip(self, requested: DataFrame, url_col: str, found: DataFrame) -> None:
-        """Record work-list URLs left without a usable response; they stay pending.
-
-        The reason is that of the URL's newest response, or 'missing' when
-        nothing has landed for it.
-        """
-        urls = requested.select(F.col(url_col).alias("request_url")).distinct()
-        unusable = urls.join(found.select("request_url"), "request_url", "left_anti")
-        newest = newest_per_url(self.responses().join(unusable, "request_url", "left_semi"))
-        reasons = unusable.join(newest, "request_url", "left").select(
-            "request_url", "response_id", "status_code", "fetched_at",
-            F.coalesce(failure_reason(F.col("status_code"), F.col("body")),
-                       F.lit("missing")).alias("reason"))
-        skipped = self.land(reasons, "skipped").count()
-        if skipped:
-            log.warning("run %s: %d work-list URLs without a usable response, left pending",
-                        self.run_id, skipped)
-
     def append(self, rows: DataFrame, table: str) -> DataFrame:
         """Append the run's rows to a history; return them as stored.
 
@@ -117,14 +102,40 @@ class Load:
         return self.wh.read_batch(table, self.run_id)
 
 
-def _newest_documents(load: Load, work: DataFrame, url_col: str, schema,
-                      resource: str | None = None) -> DataFrame:
-    """Work-list rows joined to the newest usable object response of their URL."""
-    docs = usable(load.responses(), schema, resource)
-    wanted = work.select(F.col(url_col).alias("request_url")).distinct()
-    newest = newest_per_url(docs.join(wanted, "request_url", "left_semi"))
-    return work.join(newest.select("request_url", "body", "doc"),
-                     work[url_col] == newest["request_url"])
+def _resolve_documents(load: Load, work: DataFrame, url_col: str, schema,
+                       name: str) -> DataFrame:
+    """Work-list rows joined to the newest usable object response of their URL.
+
+    One pass over the responses of the work-list URLs only: the semi join
+    comes first, so only those bodies are parsed.  Per URL it keeps the
+    newest usable document (status 200, a JSON object) and the outcome of
+    the newest response.  The per-URL result is landed once; URLs without
+    a usable document are recorded as skipped, with the reason of their
+    newest response ('missing' when none landed), and stay pending.
+    """
+    urls = work.select(F.col(url_col).alias("request_url")).distinct()
+    responses = with_document(load.responses().join(urls, "request_url", "left_semi"), schema)
+    usable = (F.col("status_code") == STATUS_OK) & F.col("doc").isNotNull()
+    order = ordering_struct(newest_first("fetched_at") + descending_nulls_last(["response_id"]))
+    outcome = (F.when(F.col("status_code").isNull() | (F.col("status_code") != STATUS_OK),
+                      F.lit("status"))
+               .when(F.col("_variant").isNull(), F.lit("unparsable"))
+               .when(F.col("doc").isNull(), F.lit("not_object")))
+    per_url = responses.groupBy("request_url").agg(
+        F.min_by(F.when(usable, F.struct("body", "doc")), F.when(usable, order)).alias("_best"),
+        F.min_by(F.struct("response_id", "status_code", "fetched_at", outcome.alias("reason")),
+                 order).alias("_newest"))
+    landed = load.land(urls.join(per_url, "request_url", "left"), f"{name}_responses")
+    skipped = load.land(landed.filter(F.col("_best").isNull()).select(
+        "request_url", "_newest.response_id", "_newest.status_code", "_newest.fetched_at",
+        F.coalesce("_newest.reason", F.lit("missing")).alias("reason")), f"{name}_skipped")
+    count = skipped.count()
+    if count:
+        log.warning("run %s: %d %s URLs without a usable response, left pending",
+                    load.run_id, count, name)
+    docs = landed.filter(F.col("_best").isNotNull()).select(
+        "request_url", F.col("_best.body").alias("body"), F.col("_best.doc").alias("doc"))
+    return work.join(docs, work[url_col] == docs["request_url"])
 
 
 # ------------------------------------------------------------------ loads
@@ -142,21 +153,22 @@ def load_catalog(load: Load) -> DataFrame:
 def load_details(load: Load) -> DataFrame:
     """Fetch documents of ids missing from any detail table; shred into all five."""
     work = load.capped(detail_worklist(load.wh).select("id", "url"), "id", "url")
-    found = _newest_documents(load, work, "url", schemas.CREATURE_DOC)
-    load.skip(work, "url", found)
+    found = _resolve_documents(load, work, "url", schemas.CREATURE_DOC, "details")
     docs = load.stamp(found.select(F.col("doc.id").alias("creature_id"), "body", "doc"))
     # The parsed batch is landed once; all five appends read this one copy.
     landed = load.land(docs, "documents")
-    for table, rows in shred.CHILD_TABLES.items():
-        load.append(rows(landed), table)
-    return load.append(shred.details_rows(landed), "creature_details")
+    # The five appends read the same landed copy and are independent jobs.
+    appends = {table: (lambda t=table, r=rows: load.append(r(landed), t))
+               for table, rows in shred.CHILD_TABLES.items()}
+    appends["creature_details"] = lambda: load.append(shred.details_rows(landed),
+                                                      "creature_details")
+    return run_concurrently(appends, len(appends))["creature_details"]
 
 
 def load_species(load: Load) -> DataFrame:
     """Fetch species documents for roster ids with no species row."""
     work = load.capped(species_worklist(load.wh), "id", "species_url")
-    found = _newest_documents(load, work, "species_url", schemas.SPECIES_DOC)
-    load.skip(work, "species_url", found)
+    found = _resolve_documents(load, work, "species_url", schemas.SPECIES_DOC, "species")
     rows = found.select(
         F.col("id").alias("creature_id"), F.col("doc.name").alias("species_name"),
         F.col("doc.evolution_chain.url").alias("evolution_chain_url"),
@@ -177,8 +189,7 @@ def species_ids_by_name(species: DataFrame) -> DataFrame:
 def load_chains(load: Load) -> DataFrame:
     """Fetch every unloaded chain document and append one edge per parent-child link."""
     work = chain_worklist(load.wh)
-    found = _newest_documents(load, work, "url", schemas.CHAIN_DOC_VARIANT)
-    load.skip(work, "url", found)
+    found = _resolve_documents(load, work, "url", schemas.CHAIN_DOC_VARIANT, "chains")
     trees = load.land(found.select(F.col("doc.id").alias("chain_id"),
                                    F.col("doc.chain").alias("root")), "trees")
     links = tree_to_edges(trees, "chain_id", "root", "$.evolves_to", "$.species.name",
@@ -197,8 +208,7 @@ def load_relations(load: Load) -> DataFrame:
     """Fetch relation documents of listed types never loaded as a source."""
     work = load.capped(relation_worklist(load.wh).select("name", "url").distinct(), "name",
                        "url")
-    found = _newest_documents(load, work, "url", schemas.TYPE_DOC)
-    load.skip(work, "url", found)
+    found = _resolve_documents(load, work, "url", schemas.TYPE_DOC, "relations")
     rows = labelled_edges(found.select(F.col("name").alias("source"), "doc"), ["source"],
                           RELATION_WEIGHTS, target="target", weight="damage_multiplier",
                           sentinel=NO_RELATIONS)

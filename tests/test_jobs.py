@@ -213,7 +213,7 @@ def test_skipped_urls_are_recorded_with_a_reason(spark):
     pending = species_worklist(wh).count()
     load = ingest.Load(wh)
     loaded = ingest.load_species(load).count()
-    skipped = spark.read.parquet(wh.run_path(load.run_id, "skipped"))
+    skipped = spark.read.parquet(wh.run_path(load.run_id, "species_skipped"))
     assert skipped.count() == pending - loaded
     assert {r.reason for r in skipped.select("reason").distinct().collect()} <= {
-        "status", "unparsable", "missing"}
+        "status", "unparsable", "not_object", "missing"}
