@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.json import document, parse_variant
 from strata.plans import shred
@@ -25,6 +26,10 @@ AUDITED_HISTORIES = ["creature_roster", "creature_details", "creature_types", "c
                      "creature_abilities", "creature_moves", "creature_species",
                      "evolution_edges", "type_relations"]
 
+# History table -> the document array its rows come from.
+CHILD_ARRAYS = {"creature_types": "types", "creature_stats": "stats",
+                "creature_abilities": "abilities", "creature_moves": "moves"}
+
 # Stored detail column -> field of the raw document it must agree with.
 CHECKED_FIELDS = {"creature_id": "id", "height": "height", "weight": "weight",
                   "base_experience": "base_experience"}
@@ -55,14 +60,15 @@ def repeated_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def parsed_details(details: DataFrame) -> DataFrame:
+def parsed_details(details: DataFrame, schema: T.StructType = schemas.CREATURE_DOC) -> DataFrame:
     """Stored detail rows with their raw document parsed (``doc`` NULL unless an object)."""
-    return details.withColumn("doc", document(parse_variant("raw_json"), schemas.CREATURE_DOC))
+    return details.withColumn("doc", document(parse_variant("raw_json"), schema))
 
 
 def disagreements(details: DataFrame) -> DataFrame:
     """One row per stored field that disagrees with the row's own raw document."""
-    parsed = parsed_details(details)
+    scalars = T.StructType([schemas.CREATURE_DOC[f] for f in CHECKED_FIELDS.values()])
+    parsed = parsed_details(details, scalars)
     checks = [F.struct(F.lit(field).alias("field"), F.col(col).alias("table_value"),
                        F.col(f"doc.{field}").alias("document_value"))
               for col, field in CHECKED_FIELDS.items()]
@@ -77,7 +83,9 @@ def disagreements(details: DataFrame) -> DataFrame:
 
 def replay_rows(details: DataFrame, table: str) -> DataFrame:
     """Child rows of one history rebuilt from every stored document."""
-    parsed = parsed_details(details).filter(F.col("doc").isNotNull())
+    # Only the array this table is built from is read out of each document.
+    field = schemas.CREATURE_DOC[CHILD_ARRAYS[table]]
+    parsed = parsed_details(details, T.StructType([field])).filter(F.col("doc").isNotNull())
     return shred.CHILD_TABLES[table](parsed)
 
 
