@@ -74,7 +74,7 @@ def write_silver(wh: Warehouse, name: str) -> DataFrame:
                       spec.schema, partition_by_date=spec.partition_by_date)
 
 
-def rebuild_silver_tables(wh: Warehouse, parallel: int = 4) -> DataFrame:
+def rebuild_silver_tables(wh: Warehouse, parallel: int = 8) -> DataFrame:
     """Replace all eight silver tables; report (table_name, row_count) read back.
 
     The tables are independent, so up to ``parallel`` rebuilds are submitted
