@@ -6,15 +6,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs assume.  UTC makes `fetched_date` and hour windows the UTC
-# day and hour; AQE re-plans joins at runtime, splits skewed partitions and
-# coalesces small ones after each shuffle.
+# Settings the jobs are written for.  The UTC helpers do not depend on the
+# session zone, but UTC keeps collected timestamps readable.  AQE re-plans
+# joins at runtime, splits skewed partitions and coalesces small ones after
+# each shuffle.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Post-shuffle partitions of about 256 MB; large scan splits for Parquet.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
