@@ -217,3 +217,23 @@ def test_skipped_urls_are_recorded_with_a_reason(spark):
     assert skipped.count() == pending - loaded
     assert {r.reason for r in skipped.select("reason").distinct().collect()} <= {
         "status", "unparsable", "not_object", "missing"}
+
+
+def test_profile_never_reads_the_stored_documents(spark):
+    from strata.plans.gold import Gold
+
+    profile = Gold(Warehouse.read_only(spark, _dir("sf0.001"))).profile()
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    details_scans = [line for line in plan.split("\n")
+                     if "FileScan" in line and "creature_details" in line]
+    assert details_scans
+    assert all("raw_json" not in line.split("ReadSchema")[1] for line in details_scans)
+
+
+def test_key_only_reads_of_silver_drop_the_winner_aggregate(spark):
+    from strata.plans.gold import Gold
+
+    matrix = Gold(Warehouse.read_only(spark, _dir("sf0.001"))).effectiveness()
+    plan = matrix._jdf.queryExecution().executedPlan().toString()
+    # Types are only needed as (creature, type) keys, so no winner is chosen among slots.
+    assert "min_by(struct(slot" not in plan
