@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from strata.sources.fetch import fetch_responses
 from strata.sources.warehouse import Warehouse
 
@@ -37,6 +39,12 @@ def test_bootstrap_gives_typed_empty_histories(spark, scratch):
     assert moves.count() == 0
     assert moves.columns == ["creature_id", "move_name", "learn_method", "level_learned_at",
                              "fetched_at"]
+    # Appends after the bootstrap read back next to the empty bootstrap batch.
+    rows = spark.createDataFrame([(1, "ember", "machine", 0, None)], moves.schema)
+    wh.append(rows.withColumn("fetched_at", F.lit("2025-03-04 05:06:07").cast("timestamp")),
+              "creature_moves", batch_id="rafter")
+    assert wh.history("creature_moves").count() == 1
+    assert wh.history("creature_moves", since="2025-03-05 00:00:00").count() == 0
 
 
 def test_fetched_documents_drain_the_species_work_list(spark):
