@@ -75,3 +75,11 @@ def test_fetched_documents_drain_the_species_work_list(spark):
     assert len(rows) == pending
     assert all(r.species_name == f"made-up-{r.creature_id}" and r.habitat == "" for r in rows)
     assert species_worklist(wh).count() == 0
+
+
+def test_command_line_lists_every_job():
+    from strata.cli import entry_points
+
+    jobs = entry_points()
+    assert {"top3_by_type", "daily_refresh", "ingest_details", "stream_latest_details",
+            "load_progress", "rebuild_silver"} <= set(jobs)
