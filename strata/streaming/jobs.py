@@ -15,6 +15,8 @@ count, so state is kept per key (creature, or resource/status/hour).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,8 +56,18 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(folder)
 
 
-def _batch_folder(wh: Warehouse, name: str, batch_id: int) -> str:
-    return f"{wh.path('stream', name)}/batch={batch_id}"
+def stream_tag(checkpoint: str) -> str:
+    """A stable tag of one streaming query, derived from its checkpoint folder.
+
+    Micro-batch outputs are named ``<tag>-<batch id>``: a restarted query
+    (same checkpoint) rewrites its own batches, and two queries writing into
+    one warehouse never overwrite each other's.
+    """
+    return "s" + hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
+
+
+def _batch_folder(wh: Warehouse, name: str, batch: str) -> str:
+    return f"{wh.path('stream', name)}/batch={batch}"
 
 
 def _read_stream_table(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:
@@ -65,19 +77,19 @@ def _read_stream_table(wh: Warehouse, name: str, schema: T.StructType) -> DataFr
 
 # ------------------------------------------------------------ shred details
 
-def shred_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def shred_batch(wh: Warehouse, batch: DataFrame, batch_id: int, tag: str = "s") -> None:
     """Load one micro-batch of responses: documents, five histories, quarantine."""
-    bid = f"s{batch_id}"
+    bid = f"{tag}-{batch_id}"
     creature = batch.filter(F.col("resource") == "creature")
     failed = creature.withColumn("reason", failure_reason(F.col("status_code"), F.col("body")))
     (failed.filter(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames())
-     .write.mode("overwrite").parquet(_batch_folder(wh, "quarantine", batch_id)))
+     .write.mode("overwrite").parquet(_batch_folder(wh, "quarantine", bid)))
     parsed = with_document(creature.filter(F.col("status_code") == STATUS_OK),
                            schemas.CREATURE_DOC).filter(F.col("doc").isNotNull())
     docs = parsed.select("response_id", F.col("doc.id").alias("creature_id"), "body", "doc",
                          "fetched_at")
     # The parsed batch is written once; every history append reads this copy.
-    doc_path = _batch_folder(wh, "documents", batch_id)
+    doc_path = _batch_folder(wh, "documents", bid)
     docs.write.mode("overwrite").parquet(doc_path)
     docs = wh.spark.read.schema(docs.schema).parquet(doc_path)
     wh.append(shred.details_rows(docs), "creature_details", batch_id=bid)
@@ -96,7 +108,8 @@ def shredded_documents(wh: Warehouse) -> DataFrame:
 
 def start_shred_details(wh: Warehouse, source: DataFrame, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    writer = (source.writeStream.foreachBatch(lambda df, bid: shred_batch(wh, df, bid))
+    tag = stream_tag(checkpoint)
+    writer = (source.writeStream.foreachBatch(lambda df, bid: shred_batch(wh, df, bid, tag))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
