@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from strata.plans import ingest, reports
 from strata.plans.gold import Gold, write_gold
 from strata.plans.silver import SILVER, run_concurrently, write_silver
+from strata.sources import schemas
 from strata.sources.warehouse import Warehouse, new_run_id
 
 # Loads in dependency order.
@@ -36,10 +37,10 @@ LOADS = [
 def refresh_reports(wh: Warehouse) -> dict[str, DataFrame]:
     """Recompute the reports from the stored gold tables and store them."""
     gold = Gold(wh, from_tables=True)
-    profile = wh.spark.read.parquet(wh.path("gold", "profile"))
-    pivot = wh.spark.read.parquet(wh.path("gold", "stats_pivot"))
-    effectiveness = wh.spark.read.parquet(wh.path("gold", "effectiveness"))
-    hierarchy = wh.spark.read.parquet(wh.path("gold", "hierarchy"))
+    profile = wh.table("gold", "profile", schemas.PROFILE)
+    pivot = wh.table("gold", "stats_pivot", schemas.STATS_PIVOT)
+    effectiveness = wh.table("gold", "effectiveness", schemas.EFFECTIVENESS)
+    hierarchy = wh.table("gold", "hierarchy", schemas.HIERARCHY)
     built = {
         "top10_total": reports.top_by(profile, "bst"),
         "top10_attack": reports.top_by(pivot, "attack"),

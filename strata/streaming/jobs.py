@@ -35,6 +35,11 @@ QUARANTINE = T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("request_url", T.StringType()),
     T.StructField("resource", T.StringType()), T.StructField("status_code", T.IntegerType()),
     T.StructField("fetched_at", T.TimestampType()), T.StructField("reason", T.StringType())])
+# Parsed creature documents as the shredding stream lands them.
+DOCUMENTS = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("creature_id", T.LongType()),
+    T.StructField("body", T.StringType()), T.StructField("doc", schemas.CREATURE_DOC),
+    T.StructField("fetched_at", T.TimestampType())])
 COUNTS = T.StructType([
     T.StructField("resource", T.StringType()), T.StructField("status_code", T.IntegerType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("n", T.LongType())])
@@ -99,7 +104,7 @@ def shred_batch(wh: Warehouse, batch: DataFrame, batch_id: int, tag: str = "s")
 
 def shredded_documents(wh: Warehouse) -> DataFrame:
     """Documents loaded by the stream so far, one row per response."""
-    docs = wh.spark.read.parquet(wh.path("stream", "documents"))
+    docs = wh.spark.read.schema(DOCUMENTS).parquet(wh.path("stream", "documents"))
     return docs.select("response_id", "creature_id", F.col("doc.height").alias("height"),
                        F.col("doc.weight").alias("weight"),
                        F.col("doc.base_experience").alias("base_experience"),
