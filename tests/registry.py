@@ -1,17 +1,11 @@
-"""Query name -> library job taking (spark, data_dir), found in the plan modules."""
+"""Query name -> library job taking (spark, data_dir), as the command line finds them."""
 
 from __future__ import annotations
 
-from strata.plans import (audits, chains, gold, history, ingest, refresh, reports, silver,
-                          worklists)
-from strata.streaming import jobs as streaming
+from strata.cli import entry_points
 
-MODULES = [silver, gold, reports, history, worklists, ingest, refresh, audits, chains, streaming]
+_JOBS = entry_points()
 
 
 def job(name: str):
-    for module in MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
-    return None
+    return _JOBS.get(name)
