@@ -46,15 +46,14 @@ TYPE_SLOTS = {1: "primary_type", 2: "secondary_type"}
 
 
 def dense_chart(relations: DataFrame, attackers: DataFrame, defenders: DataFrame,
-                max_attackers: int = MAX_ATTACKERS) -> tuple[DataFrame, bool]:
+                max_attackers: int = MAX_ATTACKERS) -> DataFrame:
     """(attacker, defender, damage_multiplier) for every attacker and defender name.
 
     Attackers are the distinct relation sources: a domain bounded by the
     number of types.  Its size is checked, its names are read once and each
     defender row is expanded over them as a literal array (no join, no
     pairing of two data sets).  The sparse relation table is then looked up
-    per cell; a missing cell is 1.0.  Returns the chart and whether its size
-    is within the broadcast bound (the caller may broadcast it).
+    per cell; a missing cell is 1.0.
     """
     names = [r[0] for r in attackers.limit(max_attackers + 1).collect()]
     if len(names) > max_attackers:
@@ -62,13 +61,13 @@ def dense_chart(relations: DataFrame, attackers: DataFrame, defenders: DataFrame
     if not names:
         empty = defenders.select(F.lit(None).cast("string").alias("attacker"), "defender",
                                  F.lit(None).cast("double").alias("damage_multiplier"))
-        return empty.filter(F.lit(False)), True
+        return empty.filter(F.lit(False))
     cells = defenders.select(
         F.explode(F.array(*[F.lit(n) for n in names])).alias("attacker"), "defender")
     chart = sparse_lookup(cells, relations.select("source", "target", "damage_multiplier"),
                           {"attacker": "source", "defender": "target"},
                           "damage_multiplier", NEUTRAL_MULTIPLIER)
-    return chart, True
+    return chart
 
 
 def type_sets(types: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def set_effectiveness(sets: DataFrame, types: DataFrame, relations: DataFrame) -
                  .unionByName(types.sparkSession.range(1).select(
                      F.lit(None).cast("string").alias("defender")))
                  .distinct())
-    chart, _ = dense_chart(relations, attackers, defenders)
+    chart = dense_chart(relations, attackers, defenders)
     per_member = members.join(chart, members["defender"].eqNullSafe(chart["defender"])).select(
         "type_set", "attacker", "damage_multiplier")
     return product_by(per_member, ["type_set", "attacker"], "damage_multiplier",
@@ -125,8 +124,7 @@ def type_chart(relations: DataFrame, types: DataFrame) -> DataFrame:
                  .unionByName(relations.filter(F.col("target") != NO_RELATION_TARGET)
                               .select(F.col("target").alias("defender")))
                  .distinct())
-    chart, _ = dense_chart(relations, attackers, defenders)
-    return chart
+    return dense_chart(relations, attackers, defenders)
 
 
 def profile(species: DataFrame, details: DataFrame, stats: DataFrame,
