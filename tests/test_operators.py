@@ -218,3 +218,25 @@ def test_utc_helpers_ignore_the_session_time_zone(spark):
     assert row.day == dt.date(2024, 3, 2)
     assert row.hour == int((midnight + 3600) * 1_000_000)
     assert row.stamp == int((midnight + 5400) * 1_000_000)
+
+
+def test_random_trees_give_one_edge_per_non_root_node(spark):
+    import json
+
+    rng = random.Random(11)
+    docs, expected = [], []
+    for chain in range(1, 6):
+        size = rng.randint(1, 12)
+        parents = {n: rng.randrange(n) for n in range(1, size)}
+        nodes = {n: {"species": {"name": f"c{chain}n{n}"}, "evolution_details": [],
+                     "evolves_to": []} for n in range(size)}
+        for child, parent in parents.items():
+            nodes[parent]["evolves_to"].append(nodes[child])
+            expected.append((chain, f"c{chain}n{parent}", f"c{chain}n{child}"))
+        # Made-up chain documents for the test.
+        docs.append((json.dumps({"id": chain, "chain": nodes[0]}),))
+    frame = spark.createDataFrame(docs, "body string").select(
+        F.try_variant_get(F.try_parse_json("body"), "$.id", "bigint").alias("id"),
+        F.try_variant_get(F.try_parse_json("body"), "$.chain", "variant").alias("root"))
+    edges = tree_to_edges(frame, "id", "root", "$.evolves_to", "$.species.name", {})
+    assert sorted(tuple(r) for r in edges.collect()) == sorted(expected)
