@@ -2,11 +2,13 @@
 
 Each operator advances a frontier one hop per iteration with an equi-join
 against the edge list and stops at a fixpoint.  The edge list is
-materialised once (checkpointed, partitioned on the join key) and every
-frontier is checkpointed, so lineage stays one level deep: an executor lost
-in iteration k recomputes from the last checkpoint, not from the start.  No
-operator builds all pairs of a group; state is one row per frontier path or
-per node.
+materialised once and every frontier is checkpointed, so lineage stays one
+level deep: an executor lost in iteration k recomputes from the last
+checkpoint, not from the start.  The edge list is deliberately not
+pre-partitioned on the join key: with both sides shuffled, adaptive
+execution can split a hub node (one parent with a large share of all edges)
+across tasks, or broadcast a small frontier.  No operator builds all pairs
+of a group; state is one row per frontier path or per node.
 """
 
 from __future__ import annotations
@@ -61,7 +63,7 @@ def hierarchy_levels(edges: DataFrame, group: str, parent: str, child: str,
     anchor = root_edges(e, "_p", "_c").select("_g", F.col("_p").alias("_n"))
     if distinct_roots:
         anchor = anchor.distinct()
-    step = materialize(e.filter(F.col("_p").isNotNull()).repartition("_p"))
+    step = e.filter(F.col("_p").isNotNull())
     frontier = materialize(anchor.select("_g", "_n", F.lit(0).cast("bigint").alias("_s"),
                                          F.array("_n").alias("_path")))
     levels = [frontier]
@@ -97,7 +99,7 @@ def maximal_paths(edges: DataFrame, group: str, parent: str, child: str,
                                  F.col(child).alias("_c")))
     anchor = root_edges(e, "_p", "_c").select("_g", F.col("_p").alias("_last")).distinct()
     step = materialize(e.filter(F.col("_p").isNotNull() & F.col("_c").isNotNull())
-                       .select("_p", "_c").distinct().repartition("_p"))
+                       .select("_p", "_c").distinct())
     frontier = materialize(anchor.select("_g", F.array("_last").alias("_path"), "_last"))
     finished = []
     for _ in range(max_depth):
