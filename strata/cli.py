@@ -1,7 +1,10 @@
 """Command line: run any job's entry point over a data folder.
 
     python -m strata top3_by_type /data/catalog --show 20
-    spark-submit strata/cli.py daily_refresh /data/catalog --output /data/out/refresh
+    spark-submit --py-files strata.zip strata/cli.py daily_refresh /data/catalog \
+        --output /data/out/refresh
+
+``python -m strata --help`` lists every job.
 
 The session comes from ``build_session`` (or the one ``spark-submit``
 provides); jobs that write use a fresh folder below ``spark.checkpoint.dir``.
