@@ -158,23 +158,29 @@ def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
     Within a key, all are compared with one hub instead of with each other: the
     text with the most company over all its keys, which is the one that others
-    were made from.  Those that differ from it go on among themselves, until
-    nobody is left to compare.
+    were made from.  Those that differ from it go on among themselves with four
+    times as many hubs each time, until nobody is left to compare.
     """
-    links = None
+    links, hubs_by_key = None, 1
     while True:
+        slot = F.pmod(F.xxhash64("node"), F.lit(hubs_by_key)).alias("slot")
         company = members.groupBy("node").agg(F.count("*").alias("company"))
-        hubs = (members.join(company, "node").groupBy("key")
-                .agg(F.max(F.struct("company", -F.col("node"))).alias("top"), F.count("*").alias("n"))
-                .filter("n > 1").select("key", (-F.col("top")["col2"]).alias("hub")))
-        members = _written(members.join(hubs, "key").filter("node != hub").select("key", "node", "hub"))
-        compared = _written(_compare(members.select("node", "hub").distinct(), texts, similarity))
+        hubs = (members.join(company, "node").groupBy("key", slot)
+                .agg(F.max(F.struct("company", (-F.col("node")).alias("first"))).alias("top"))
+                .select("key", (-F.col("top.first")).alias("hub")))
+        met = _written(members.join(hubs, "key").filter("node != hub"))
+        pairs = met.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
+        compared = _written(_compare(pairs.distinct(), texts, similarity))
         found = compared.filter("similar").select("node", "hub")
         links = found if links is None else links.unionByName(found)
-        apart = compared.filter("not similar").select("node", "hub")
-        if apart.isEmpty():
+        if compared.filter("not similar").isEmpty():
             return links
-        members = members.join(apart, ["node", "hub"], "left_semi").select("key", "node")
+        # Done are the hubs, which have met everyone, and whoever has found a similar one.
+        both = found.unionByName(found.select(F.col("hub").alias("node"), F.col("node").alias("hub")))
+        done = (met.join(both, ["node", "hub"], "left_semi").select("key", "node")
+                .unionByName(hubs.select("key", F.col("hub").alias("node"))).distinct())
+        members = _written(members.join(done, ["key", "node"], "left_anti"))
+        hubs_by_key *= 4
 
 
 def components(links: DataFrame) -> DataFrame:
