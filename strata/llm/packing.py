@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 
 # Most words, stems and punctuation tails that a worker remembers, twice over.
-CACHED = (300_000, 400_000, 10_000)
+CACHED = (450_000, 600_000, 10_000)
 # Punctuation that the tokenizer always cuts from letters before it.
 TAIL = ".,;:!?|#$%&*)]}\""
 
