@@ -24,7 +24,7 @@ RULES = {
     "long_words": "word_chars > 15 * n_words",
     "short_words": "word_chars < 2 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines",
     "capitals": "2 * n_capitals > word_chars",
 }
 
