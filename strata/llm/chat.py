@@ -44,29 +44,26 @@ def enumerate_paths(messages: DataFrame) -> DataFrame:
     on a circle of parents have no root and are left out.
     """
     nodes = messages.select("tree", "message", "parent")
-    known = nodes.select("tree", F.col("message").alias("parent"), F.lit(True).alias("known"))
-    nodes = nodes.join(known, ["tree", "parent"], "left").select(
-        "tree", "message", F.when(F.col("known"), F.col("parent")).alias("up"))
-    jumps, total = [_checkpointed(nodes)], None
-    while not jumps[-1].filter("up is not null").isEmpty():
-        total = total or jumps[0].count()
-        if 2 ** (len(jumps) - 1) > total:
-            break
+    known = nodes.select("tree", F.col("message").alias("parent")).distinct()
+    # jumps[k] tells who stands 2**k steps above, for those who have someone there.
+    jumps = [_checkpointed(nodes.join(known, ["tree", "parent"], "left_semi")
+                           .select("tree", "message", F.col("parent").alias("up")))]
+    total = jumps[0].count()
+    while 2 ** len(jumps) <= 2 * total and not jumps[-1].isEmpty():
         last = jumps[-1]
         above = last.select("tree", F.col("message").alias("up"), F.col("up").alias("next"))
-        jumps.append(_checkpointed(last.join(above, ["tree", "up"], "left")
+        jumps.append(_checkpointed(last.join(above, ["tree", "up"])
                                    .select("tree", "message", F.col("next").alias("up"))))
     # Whoever still has someone above after more steps than there are messages hangs on a circle.
-    circling = jumps.pop().filter("up is not null").select("tree", "message")
-    parents = nodes.select("tree", F.col("up").alias("message")).distinct()
-    paths = (nodes.join(parents, ["tree", "message"], "left_anti")
+    circling = jumps.pop().select("tree", "message")
+    answered = nodes.select("tree", F.col("parent").alias("message")).distinct()
+    paths = (nodes.join(answered, ["tree", "message"], "left_anti")
              .join(circling, ["tree", "message"], "left_anti")
              .select("tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("above")))
     for k in reversed(range(len(jumps))):
-        step = jumps[k].filter("up is not null")
         reached = F.array(F.struct("message", "above"),
                           F.struct(F.col("up").alias("message"), (F.col("above") + 2 ** k).alias("above")))
-        paths = (paths.join(step, ["tree", "message"], "left")
+        paths = (paths.join(jumps[k], ["tree", "message"], "left")
                  .select("tree", "leaf", F.inline(F.filter(reached, lambda x: x["message"].isNotNull()))))
     return paths
 
