@@ -115,6 +115,8 @@ class LanguageModels:
     def fit(cls, counts: pd.DataFrame) -> LanguageModels:
         """Build the models from the rows of ``count_grams``."""
         languages = sorted(counts["language"].unique())
+        if not languages:
+            return cls([], [], [], [], [], np.zeros(0), np.zeros(0))
         tables = np.zeros((len(languages), GRAMS))
         tables[[languages.index(x) for x in counts["language"]], counts["gram"]] = counts["n"]
         costs, leaves, kept = ([], [], []), ([], []), [np.zeros(SYMBOLS ** k, bool) for k in (1, 2, 3)]

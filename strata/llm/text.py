@@ -34,7 +34,7 @@ def code_points(run: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts with END after each, and where those ENDs stand."""
     joined = "\0".join(run) + "\0"
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
-    ends = np.cumsum([len(text) + 1 for text in run]) - 1
+    ends = np.cumsum(np.array([len(text) + 1 for text in run], np.int64)) - 1
     codes[ends] = END
     return codes, ends
 
