@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Documents that repeat a key are valid JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -57,3 +59,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/strata-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run got from ``new_scratch_dir`` and no longer reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
