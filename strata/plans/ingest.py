@@ -61,6 +61,9 @@ class Load:
                  batch_size: int | None = None):
         self.wh = wh
         self.run_id = run_id or new_run_id()
+        # Every attempt of a run appends under a name of its own: its work list leaves out
+        # what earlier attempts have stored, so it must add to their rows, not replace them.
+        self.attempt = f"{self.run_id}-{new_run_id()}"
         self.run_ts = utc_timestamp(run_ts)
         self.batch_size = batch_size
 
@@ -91,15 +94,18 @@ class Load:
     def land(self, df: DataFrame, name: str) -> DataFrame:
         return self.wh.land(df, self.run_id, name)
 
-    def append(self, rows: DataFrame, table: str) -> DataFrame:
+    def append(self, rows: DataFrame, table: str, whole: bool = False) -> DataFrame:
         """Append the run's rows to a history; return them as stored.
 
+        ``whole`` rows do not depend on what is stored: a repeated run replaces them.
+
         The work list was planned before the write, over the files listed
         then, so appending to a table the plan reads is safe; a retried task
         re-reads the same files.
         """
-        self.wh.append(rows, table, batch_id=self.run_id)
-        return self.wh.read_batch(table, self.run_id)
+        batch = self.run_id if whole else self.attempt
+        self.wh.append(rows, table, batch_id=batch)
+        return self.wh.read_batch(table, batch)
 
 
 def _resolve_documents(load: Load, work: DataFrame, url_col: str, schema,
@@ -147,7 +153,7 @@ def load_catalog(load: Load) -> DataFrame:
     entries = pages.select(F.explode("doc.results").alias("r")).select(
         id_from_url(F.col("r.url")).alias("id"), F.col("r.name").alias("name"),
         F.col("r.url").alias("url"))
-    return load.append(load.stamp(entries), "creature_roster")
+    return load.append(load.stamp(entries), "creature_roster", whole=True)
 
 
 def load_details(load: Load) -> DataFrame:
