@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from strata.session import shared_dir
 
-# A walk deeper than this is treated as a runaway and raises.
-DEFAULT_MAX_DEPTH = 10_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the session's shared checkpoint folder (eager)."""
@@ -46,8 +43,7 @@ def _not_on_path(path: Column, node: Column) -> Column:
 
 
 def hierarchy_levels(edges: DataFrame, group: str, parent: str, child: str,
-                     distinct_roots: bool = True, max_depth: int = DEFAULT_MAX_DEPTH,
-                     node: str = "node", stage: str = "stage") -> DataFrame:
+                     distinct_roots: bool = True, node: str = "node", stage: str = "stage") -> DataFrame:
     """Every node reachable from a root, with its depth below the root.
 
     Roots sit at stage 0: one row per distinct (group, root) with
@@ -67,7 +63,7 @@ def hierarchy_levels(edges: DataFrame, group: str, parent: str, child: str,
     frontier = materialize(anchor.select("_g", "_n", F.lit(0).cast("bigint").alias("_s"),
                                          F.array("_n").alias("_path")))
     levels = [frontier]
-    for _ in range(max_depth):
+    while True:  # ends: a path never revisits a node
         nxt = (frontier.filter(F.col("_n").isNotNull())
                .join(step.withColumnRenamed("_g", "_eg"), F.col("_n") == F.col("_p"))
                .filter(_not_on_path(F.col("_path"), F.col("_c")))
@@ -80,14 +76,11 @@ def hierarchy_levels(edges: DataFrame, group: str, parent: str, child: str,
             break
         levels.append(nxt)
         frontier = nxt
-    else:
-        raise RuntimeError(f"hierarchy deeper than {max_depth} levels")
     return _union_all(levels).select(F.col("_g").alias(group), F.col("_n").alias(node),
                                      F.col("_s").alias(stage))
 
 
-def maximal_paths(edges: DataFrame, group: str, parent: str, child: str,
-                  max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def maximal_paths(edges: DataFrame, group: str, parent: str, child: str) -> DataFrame:
     """Every maximal simple path from a root: (group, path array).
 
     Roots and their (group, root) pairs come from all edges; paths follow
@@ -102,7 +95,7 @@ def maximal_paths(edges: DataFrame, group: str, parent: str, child: str,
                        .select("_p", "_c").distinct())
     frontier = materialize(anchor.select("_g", F.array("_last").alias("_path"), "_last"))
     finished = []
-    for _ in range(max_depth):
+    while True:  # ends: a path never revisits a node
         ext = materialize(
             frontier.join(step, F.col("_last") == F.col("_p"))
             .filter(~F.array_contains("_path", F.col("_c")))
@@ -115,8 +108,6 @@ def maximal_paths(edges: DataFrame, group: str, parent: str, child: str,
         if ext.isEmpty():
             break
         frontier = ext.select("_g", "_path", "_last")
-    else:
-        raise RuntimeError(f"paths longer than {max_depth} edges")
     return _union_all(finished).select(F.col("_g").alias(group), F.col("_path").alias("path"))
 
 

@@ -65,8 +65,7 @@ def labelled_edges(df: DataFrame, keep: Sequence[str], arrays: Mapping[str, floa
 
 
 def tree_to_edges(docs: DataFrame, id_col: str, root: str, children_path: str,
-                  name_path: str, child_fields: Mapping[str, tuple[str, str]],
-                  max_depth: int = 10_000) -> DataFrame:
+                  name_path: str, child_fields: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Walk a tree of any depth held as a variant; one row per parent -> child link.
 
     ``docs`` holds ``id_col`` and the root node as a variant in ``root``.
@@ -78,7 +77,7 @@ def tree_to_edges(docs: DataFrame, id_col: str, root: str, children_path: str,
     """
     frontier = docs.select(F.col(id_col).alias("_id"), F.col(root).alias("_node"))
     levels = []
-    for _ in range(max_depth):
+    while True:
         kids = frontier.select(
             "_id", F.try_variant_get("_node", name_path, "string").alias("_parent"),
             F.explode(F.try_variant_get("_node", children_path, "array<variant>")).alias("_child"))
@@ -91,8 +90,6 @@ def tree_to_edges(docs: DataFrame, id_col: str, root: str, children_path: str,
             *[F.try_variant_get("_child", path, dtype).alias(out)
               for out, (path, dtype) in child_fields.items()]))
         frontier = kids.select("_id", F.col("_child").alias("_node"))
-    else:
-        raise RuntimeError(f"tree deeper than {max_depth} levels")
     if not levels:
         return docs.sparkSession.createDataFrame(
             [], f"{id_col} bigint, parent_name string, child_name string, "

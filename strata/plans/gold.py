@@ -23,8 +23,9 @@ from strata.sources.warehouse import Warehouse
 
 # Label written by a type with no relations at all, so it still counts as loaded.
 NO_RELATION_TARGET = "none"
-# Largest number of attacking types a chart is built for (the domain is read once).
-MAX_ATTACKERS = 10_000
+# Attackers are repeated so many times, and each defender meets one of the copies:
+# a chart with few attackers and many defenders is then built by as many tasks.
+CHART_COPIES = 32
 # Multiplier of an attacker/defender pair the relation table does not list.
 NEUTRAL_MULTIPLIER = 1.0
 
@@ -45,29 +46,20 @@ PROFILE_DETAIL_COLUMNS = ["creature_id", "height", "weight", "base_experience"]
 TYPE_SLOTS = {1: "primary_type", 2: "secondary_type"}
 
 
-def dense_chart(relations: DataFrame, attackers: DataFrame, defenders: DataFrame,
-                max_attackers: int = MAX_ATTACKERS) -> DataFrame:
+def dense_chart(relations: DataFrame, attackers: DataFrame, defenders: DataFrame) -> DataFrame:
     """(attacker, defender, damage_multiplier) for every attacker and defender name.
 
-    Attackers are the distinct relation sources: a domain bounded by the
-    number of types.  Its size is checked, its names are read once and each
-    defender row is expanded over them as a literal array (no join, no
-    pairing of two data sets).  The sparse relation table is then looked up
-    per cell; a missing cell is 1.0.
+    The result holds a cell for every pair, so they must all be made; pairing
+    runs as an equi-join on a copy number, whatever the number of names.  The
+    sparse relation table is then looked up per cell; a missing cell is 1.0.
     """
-    names = [r[0] for r in attackers.limit(max_attackers + 1).collect()]
-    if len(names) > max_attackers:
-        raise ValueError(f"more than {max_attackers} attacking types; not a type chart")
-    if not names:
-        empty = defenders.select(F.lit(None).cast("string").alias("attacker"), "defender",
-                                 F.lit(None).cast("double").alias("damage_multiplier"))
-        return empty.filter(F.lit(False))
-    cells = defenders.select(
-        F.explode(F.array(*[F.lit(n) for n in names])).alias("attacker"), "defender")
-    chart = sparse_lookup(cells, relations.select("source", "target", "damage_multiplier"),
-                          {"attacker": "source", "defender": "target"},
-                          "damage_multiplier", NEUTRAL_MULTIPLIER)
-    return chart
+    copies = attackers.select("attacker", F.explode(F.sequence(
+        F.lit(0), F.lit(CHART_COPIES - 1))).alias("_copy"))
+    copy = F.pmod(F.xxhash64("defender"), F.lit(CHART_COPIES)).cast("int").alias("_copy")
+    cells = defenders.select("defender", copy).join(copies, "_copy").select("attacker", "defender")
+    return sparse_lookup(cells, relations.select("source", "target", "damage_multiplier"),
+                         {"attacker": "source", "defender": "target"},
+                         "damage_multiplier", NEUTRAL_MULTIPLIER)
 
 
 def type_sets(types: DataFrame) -> DataFrame:
