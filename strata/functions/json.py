@@ -14,8 +14,16 @@ from pyspark.sql import types as T
 
 
 def parse_variant(body: Column | str) -> Column:
-    """Variant of a JSON text, NULL when it is not JSON."""
-    return F.try_parse_json(body if isinstance(body, Column) else F.col(body))
+    """Variant of a JSON text, NULL when it is not one complete JSON value.
+
+    The parser ignores what follows a value.  So the text is parsed as the first
+    of two array elements, and counts only if its own checksum is the second.
+    """
+    body = body if isinstance(body, Column) else F.col(body)
+    mark = F.md5(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark,
+                  F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json(body: Column | str) -> Column:

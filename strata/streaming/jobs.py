@@ -50,15 +50,17 @@ def table_stream(spark: SparkSession, folder: str, name: str,
                  file_glob: str | None = None) -> DataFrame:
     """A history table read as a stream of the Parquet files landing in ``folder``.
 
-    By default the files of table ``name`` are the ones named
-    ``<name>.parquet``; pass ``file_glob`` (e.g. ``"*.parquet"``) when the
-    folder holds only that table's part files.
+    By default the table is ``<name>.parquet`` there, a file or a folder of part
+    files; pass ``file_glob`` (e.g. ``"*.parquet"``) when the folder holds only
+    that table's part files.
     """
-    reader = spark.readStream.schema(schemas.HISTORY[name]).option(
-        "pathGlobFilter", file_glob or f"{name}.parquet")
+    reader = spark.readStream.schema(schemas.HISTORY[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    # A pattern that only this name matches: a plain path to a single file is refused.
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def stream_tag(checkpoint: str) -> str:
@@ -86,7 +88,10 @@ def shred_batch(wh: Warehouse, batch: DataFrame, batch_id: int, tag: str = "s")
     """Load one micro-batch of responses: documents, five histories, quarantine."""
     bid = f"{tag}-{batch_id}"
     creature = batch.filter(F.col("resource") == "creature")
-    failed = creature.withColumn("reason", failure_reason(F.col("status_code"), F.col("body")))
+    read = with_document(creature, schemas.CREATURE_DOC)
+    failed = read.withColumn("reason", F.coalesce(
+        failure_reason(F.col("status_code"), F.col("body")),
+        F.when(F.col("doc").isNull(), F.lit("not_object"))))
     (failed.filter(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames())
      .write.mode("overwrite").parquet(_batch_folder(wh, "quarantine", bid)))
     parsed = with_document(creature.filter(F.col("status_code") == STATUS_OK),
