@@ -84,8 +84,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "fetched_at",
     if not others:
         # Only the timestamp varies within a key: a plain max, hash-aggregated.
         return df.groupBy(*keys).agg(F.max(ts).alias(ts)).select(*df.columns)
-    order = (newest_first(ts) if ts else []) + ascending_nulls_last(tiebreak)
-    return first_per_key(df, keys, order)
+    # The struct that decides also holds the row, so long columns are shuffled once.
+    flags = [(F.col(c).isNull().alias(f"_null_{c}"), F.col(c)) for c in tiebreak]
+    rest = [F.col(c) for c in [ts, *others] if c not in tiebreak]
+    first = [t.alias(f"_order_{i}") for i, t in enumerate(newest_first(ts))]
+    row = F.min(F.struct(*first, *[t for pair in flags for t in pair], *rest)).alias("_row")
+    return df.groupBy(*keys).agg(row).select(
+        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def latest_as_of(df: DataFrame, keys: Sequence[str], as_of, ts: str = "fetched_at",

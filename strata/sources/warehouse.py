@@ -167,8 +167,8 @@ class Warehouse:
         if partition_by_date:
             df = by_day(with_fetched_date(df))
         if sort_by:
-            # Rows ordered within each output file; no global sort (no extra shuffle).
-            df = df.sortWithinPartitions(*sort_by)
+            # Files hold ranges that do not overlap, each in order: read by name, they are sorted.
+            df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by_date:
             writer = writer.partitionBy(PARTITION_COLUMN)

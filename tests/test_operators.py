@@ -55,8 +55,8 @@ def test_latest_per_key_matches_brute_force_under_any_partitioning(spark):
 def test_latest_per_key_plans_partial_aggregation_before_the_shuffle(spark):
     df = spark.createDataFrame([(1, ts(0), 2)], "k long, fetched_at timestamp, a long")
     plan = latest_per_key(df, ["k"])._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min_by" in plan
-    assert plan.index("Exchange") < plan.rindex("partial_min_by")
+    assert "partial_min(struct(" in plan
+    assert plan.index("Exchange") < plan.rindex("partial_min(struct(")
 
 
 # ------------------------------------------------------------------- urls
