@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 
 # Most words, stems and punctuation tails that a worker remembers, twice over.
-CACHED = (450_000, 600_000, 10_000)
+CACHED = (100_000, 450_000, 10_000)
 # Punctuation that the tokenizer always cuts from letters before it.
 TAIL = ".,;:!?|#$%&*)]}\""
 
@@ -49,6 +49,10 @@ class Recent(dict):
         self[key] = value
         return value
 
+    def shrink(self) -> None:
+        """Forget what was not read lately."""
+        self._older = {}
+
     def find(self, key: str) -> bytes | None:
         """``value`` of a key that ``get`` does not know, if it was known before."""
         value = self._older.get(key)
@@ -69,6 +73,11 @@ class WordTokenizer:
         self._model = self._tokenizer.model
         self._words, self._stems, self._tails = (Recent(n) for n in CACHED)
 
+    def rest(self) -> None:
+        """Give back memory between tasks."""
+        for known in (self._words, self._stems, self._tails):
+            known.shrink()
+
     def _letters(self, stem: str) -> bytes:
         """Ids of lower-case Latin letters, which the tokenizer neither changes nor cuts."""
         found = self._stems.get(stem) or self._stems.find(stem)
@@ -147,6 +156,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str =
                 yield pd.DataFrame({"doc_id": batch["id"].array[first:first + len(run)],
                                     "ids": ids, "tokens": tokens, "part": part, "place": places})
                 first += len(run)
+        tokenizer.rest()
 
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

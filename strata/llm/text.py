@@ -10,7 +10,7 @@ import numpy as np
 
 # Texts are looked at in runs of about this many characters, which bounds the
 # memory of a task: the arrays of one run take some 50 bytes a character.
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 19
 
 # Stands after every text of a run; no text can hold it.
 END = 0x110000
