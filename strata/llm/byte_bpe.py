@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import base64
 import unicodedata
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -35,7 +35,7 @@ FRESH, IN_OTHER, IN_LETTERS, IN_NUMBERS, IN_WHITE, AFTER_BLANK, TAIL_1, TAIL_2 =
 SHORT_TAILS = "stmd"
 LONG_TAILS = ("re", "ve", "ll")
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 100_000
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
@@ -132,9 +132,7 @@ class ByteBPE:
 
     def __init__(self, rank_file: bytes):
         ranks = read_ranks(rank_file)
-        # The pattern takes a whole piece: only the pair merging is used.
-        self._merge = tiktoken.Encoding("piece", pat_str=r"(?s:.+)", mergeable_ranks=ranks,
-                                        special_tokens={}).encode_ordinary
+        self._rank_file = rank_file
         self._cache: dict[str, bytes] = {}
         tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
@@ -143,6 +141,12 @@ class ByteBPE:
         self._sizes = np.array([len(t) for t in tokens], np.int64)
         self._first = np.cumsum(self._sizes) - self._sizes
 
+    @cached_property
+    def _merge(self) -> Callable[[str], list[int]]:
+        # The pattern takes a whole piece: only the pair merging is used.  Decoding never loads it.
+        return tiktoken.Encoding("piece", pat_str=r"(?s:.+)", mergeable_ranks=read_ranks(self._rank_file),
+                                 special_tokens={}).encode_ordinary
+
     def _ids(self, piece: str) -> bytes:
         found = self._cache.get(piece)
         if found is None:
