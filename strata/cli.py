@@ -15,11 +15,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from strata.plans import (audits, chains, gold, history, ingest, refresh, reports, silver,
-                          worklists)
+from strata.plans import (audits, chains, changes, gold, history, ingest, refresh, reports, silver,
+                          validation, worklists)
 from strata.streaming import jobs as streaming
 
-_MODULES = [silver, gold, reports, history, worklists, ingest, refresh, audits, chains, streaming]
+_MODULES = [silver, gold, reports, history, changes, worklists, ingest, refresh, audits, validation, chains,
+            streaming]
 
 
 def entry_points() -> dict:

@@ -111,6 +111,29 @@ def maximal_paths(edges: DataFrame, group: str, parent: str, child: str) -> Data
     return _union_all(finished).select(F.col("_g").alias(group), F.col("_path").alias("path"))
 
 
+def inherited(items: DataFrame, edges: DataFrame, node: str, item: str, parent: str, child: str,
+              distance: str = "distance") -> DataFrame:
+    """Every item of a node or of any ancestor: (node, item, fewest edges to a node that has it).
+
+    Items move down one edge at a time, and only those that a node lacked so
+    far move on, so the work is bounded by the result and cycles end.
+    """
+    e = materialize(edges.select(F.col(parent).alias("_p"), F.col(child).alias("_c")).dropna().distinct())
+    own = items.select(F.col(node).alias("_n"), F.col(item).alias("_i")).distinct()
+    known = materialize(own.join(e, F.col("_n") == F.col("_c"), "left_semi"))
+    moving = materialize(own.join(e, F.col("_n") == F.col("_p"), "left_semi"))
+    levels = [own.withColumn(distance, F.lit(0))]
+    while True:  # ends: a node takes each item once
+        reached = moving.join(e, F.col("_n") == F.col("_p")).select(F.col("_c").alias("_n"), "_i").distinct()
+        held = known.select(F.col("_n").alias("_kn"), F.col("_i").alias("_ki"))
+        moving = materialize(reached.join(
+            held, (F.col("_n") == F.col("_kn")) & F.col("_i").eqNullSafe(F.col("_ki")), "left_anti"))
+        if moving.isEmpty():
+            return _union_all(levels).select(F.col("_n").alias(node), F.col("_i").alias(item), distance)
+        levels.append(moving.withColumn(distance, F.lit(len(levels))))
+        known = known.unionByName(moving)
+
+
 def _trim(e: DataFrame) -> DataFrame:
     """Drop edges that cannot lie on a cycle until none is left to drop.
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.json import document, parse_variant
+from strata.operators.latest import ascending_nulls_last, first_per_key
 from strata.plans import shred
 from strata.sources import schemas
 from strata.sources.responses import failure_reason
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, new_run_id
 
 # Histories audited for repeated rows.
 AUDITED_HISTORIES = ["creature_roster", "creature_details", "creature_types", "creature_stats",
@@ -95,6 +96,27 @@ def write_replay(wh: Warehouse, table: str) -> DataFrame:
     return wh.replace(rows, "replay", table, schemas.HISTORY[table])
 
 
+def repair(wh: Warehouse) -> DataFrame:
+    """Append the child rows that stored documents list but a history lacks altogether.
+
+    A load that stopped between its appends leaves fetches with details and
+    without rows in some child history.  Returns (table_name, creature_id,
+    fetched_at, n_rows) of what was appended; a second run finds nothing.
+    """
+    fetch = ["creature_id", "fetched_at"]
+    details = first_per_key(wh.history("creature_details"), fetch, ascending_nulls_last(
+        ["height", "weight", "base_experience", "raw_json"]))
+    run, added = new_run_id(), []
+    for table in CHILD_ARRAYS:
+        stored = wh.history(table).select(*[F.col(c).alias(f"_{c}") for c in fetch]).distinct()
+        same = F.col("creature_id").eqNullSafe(F.col("_creature_id")) & F.col("fetched_at").eqNullSafe(
+            F.col("_fetched_at"))
+        wh.append(replay_rows(details.join(stored, same, "left_anti"), table), table, run)
+        added.append(wh.read_batch(table, run).groupBy(F.lit(table).alias("table_name"), *fetch)
+                     .agg(F.count(F.lit(1)).alias("n_rows")))
+    return reduce(DataFrame.unionByName, added)
+
+
 # ------------------------------------------------------------- entry points
 
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +157,8 @@ def backfill_abilities_from_raw(spark: SparkSession, data_dir: str) -> DataFrame
 def backfill_moves_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move rows rebuilt from every stored document, written to the replay layer."""
     return write_replay(Warehouse.scratch(spark, data_dir), "creature_moves")
+
+
+def repair_partial_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore child rows of fetches whose load stopped half-way; rows added per table and fetch."""
+    return repair(Warehouse.scratch(spark, data_dir))

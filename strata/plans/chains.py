@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.graph import cyclic_nodes, maximal_paths
+from strata.operators.graph import cyclic_nodes, inherited, maximal_paths
 from strata.plans.gold import Gold
 from strata.sources.warehouse import Warehouse
 
@@ -49,3 +49,10 @@ def evolution_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete evolution path from a chain root to a final form."""
     gold = Gold(Warehouse.read_only(spark, data_dir))
     return named_paths(gold.silver("chains"), gold.silver("species"))
+
+
+def inherited_movepool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every move a creature learns or carries over from an earlier stage of its evolution."""
+    gold = Gold(Warehouse.read_only(spark, data_dir))
+    return inherited(gold.silver("moves"), gold.silver("chains"), "creature_id", "move_name",
+                     "from_creature", "to_creature", "evolutions_back")

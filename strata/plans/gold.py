@@ -156,14 +156,20 @@ def stats_pivot(stats: DataFrame, profile_df: DataFrame) -> DataFrame:
 
 
 class Gold:
-    """Gold models over one warehouse, from written silver or lazily from bronze."""
+    """Gold models over one warehouse, from written silver or lazily from bronze.
 
-    def __init__(self, wh: Warehouse, from_tables: bool = False):
+    With ``until``, they are those of that moment: later bronze rows do not count.
+    """
+
+    def __init__(self, wh: Warehouse, from_tables: bool = False, until=None):
+        if from_tables and until is not None:
+            raise ValueError("written silver tables hold the current state only")
         self.wh = wh
         self.from_tables = from_tables
+        self.until = until
 
     def silver(self, name: str) -> DataFrame:
-        return silver_frame(self.wh, name, self.from_tables)
+        return silver_frame(self.wh, name, self.from_tables, self.until)
 
     def effectiveness(self) -> DataFrame:
         return effectiveness(self.silver("types"), self.silver("relations"))
@@ -179,8 +185,8 @@ class Gold:
         """
         if self.from_tables:
             return self.silver("details").select(*PROFILE_DETAIL_COLUMNS)
-        history = self.wh.history("creature_details").select(*PROFILE_DETAIL_COLUMNS,
-                                                                "fetched_at")
+        history = self.wh.history("creature_details", until=self.until).select(
+            *PROFILE_DETAIL_COLUMNS, "fetched_at")
         return latest_per_key(history, ["creature_id"], "fetched_at",
                               PROFILE_DETAIL_COLUMNS[1:])
 

@@ -1,11 +1,15 @@
-SELECT p.creature_id, g.species_name,
-       max(CASE WHEN p.stat_name = 'hp' THEN p.base_stat END) AS hp,
-       max(CASE WHEN p.stat_name = 'attack' THEN p.base_stat END) AS attack,
-       max(CASE WHEN p.stat_name = 'defense' THEN p.base_stat END) AS defense,
-       max(CASE WHEN p.stat_name = 'special-attack' THEN p.base_stat END) AS special_attack,
-       max(CASE WHEN p.stat_name = 'special-defense' THEN p.base_stat END) AS special_defense,
-       max(CASE WHEN p.stat_name = 'speed' THEN p.base_stat END) AS speed,
-       CAST(sum(p.base_stat) AS BIGINT) AS bst
-FROM silver_stats AS p
-LEFT JOIN gold_profile AS g ON g.creature_id = p.creature_id
-GROUP BY p.creature_id, g.species_name
+WITH per_creature AS (
+  SELECT creature_id, CAST(sum(base_stat) AS BIGINT) AS bst,
+         max(base_stat) FILTER (stat_name = 'hp') AS hp,
+         max(base_stat) FILTER (stat_name = 'attack') AS attack,
+         max(base_stat) FILTER (stat_name = 'defense') AS defense,
+         max(base_stat) FILTER (stat_name = 'special-attack') AS special_attack,
+         max(base_stat) FILTER (stat_name = 'special-defense') AS special_defense,
+         max(base_stat) FILTER (stat_name = 'speed') AS speed
+  FROM silver_stats
+  GROUP BY creature_id
+)
+SELECT creature_id,
+       (SELECT max(s.species_name) FROM silver_species AS s WHERE s.creature_id = c.creature_id) AS species_name,
+       hp, attack, defense, special_attack, special_defense, speed, bst
+FROM per_creature AS c

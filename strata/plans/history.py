@@ -18,6 +18,9 @@ from strata.sources.warehouse import Warehouse
 # Default moment for the time-travel query: the middle of the loaded history.
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
+# Unit of time within which unchanged values are merged first.
+TIME_SLICE = "month"
+
 
 def newest_roster_rows(roster: DataFrame) -> DataFrame:
     """Newest roster row per non-NULL id; ties on the stamp by smallest url, then name."""
@@ -56,15 +59,14 @@ def listing_diff(roster: DataFrame, older, newer) -> DataFrame:
 def types_of_newest_fetch(types: DataFrame) -> DataFrame:
     """Distinct (creature, type, slot) among each creature's rows of its newest stamp.
 
-    Rows collapse to distinct (creature, stamp, type, slot) first, which
-    aggregates partially before the shuffle; the per-creature window then
-    sees one row per fetch and type, however often one creature was fetched.
+    The types of each fetch are gathered first, then the newest fetch of each
+    creature is chosen.  Both steps aggregate before they shuffle, so a creature
+    that was fetched very often is not gathered in one task.
     """
-    fetches = types.select("creature_id", "fetched_at", "type_name", "slot").distinct()
-    newest = F.max("fetched_at").over(Window.partitionBy("creature_id"))
-    return (fetches.withColumn("_newest", newest)
-            .filter(F.col("fetched_at") == F.col("_newest"))
-            .select("creature_id", "type_name", "slot"))
+    fetches = types.groupBy("creature_id", "fetched_at").agg(
+        F.collect_set(F.struct("type_name", "slot")).alias("_types"))
+    newest = fetches.groupBy("creature_id").agg(F.max_by("_types", "fetched_at").alias("_types"))
+    return newest.select("creature_id", F.inline("_types"))
 
 
 def replaced_type_rows(types: DataFrame) -> DataFrame:
@@ -80,29 +82,30 @@ def replaced_type_rows(types: DataFrame) -> DataFrame:
                     F.col("fetched_at").alias("last_seen_at")))
 
 
+def _changes(rows: DataFrame, keys: list[str], values: list[str], ts: str) -> DataFrame:
+    """The first row of each key and those whose values differ from the row before."""
+    now = F.struct(*values)
+    before = F.lag(now).over(Window.partitionBy(*keys).orderBy(ts))
+    return (rows.withColumn("_changed", before.isNull() | ~before.eqNullSafe(now))
+            .filter("_changed").drop("_changed"))
+
+
 def validity_intervals(history: DataFrame, keys: list[str], values: list[str],
                        ts: str = "fetched_at") -> DataFrame:
     """Runs of unchanged values per key: (keys, values, valid_from, valid_to, is_current).
 
     Each stamp keeps one row (smallest values, NULLs last); consecutive
     stamps with equal values (NULL equal to NULL) merge into one run; a run
-    is valid until the next run starts, the last one is current.
+    is valid until the next run starts, the last one is current.  Unchanged
+    rows go within time slices of each key first, so the window over a whole key
+    sees its changes and one row a slice, however often the key was fetched.
     """
     per_stamp = first_per_key(history, keys + [ts], ascending_nulls_last(values))
-    by_time = Window.partitionBy(*keys).orderBy(ts)
-    same = None
-    for v in values:
-        term = F.col(v).eqNullSafe(F.lag(v).over(by_time))
-        same = term if same is None else same & term
-    first = F.lag(ts).over(by_time).isNull()
-    starts = per_stamp.withColumn("_start", F.when(first | ~same, 1).otherwise(0))
-    runs = starts.withColumn("_run", F.sum("_start").over(
-        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    merged = runs.groupBy(*keys, "_run").agg(
-        F.min(ts).alias("valid_from"), *[F.first(v).alias(v) for v in values])
-    nxt = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
-    return (merged.withColumn("valid_to", nxt)
-            .select(*keys, *values, "valid_from", "valid_to",
+    sliced = per_stamp.withColumn("_slice", F.date_trunc(TIME_SLICE, ts))
+    starts = _changes(_changes(sliced, [*keys, "_slice"], values, ts), keys, values, ts)
+    nxt = F.lead(ts).over(Window.partitionBy(*keys).orderBy(ts))
+    return (starts.withColumn("valid_to", nxt)
+            .select(*keys, *values, F.col(ts).alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.ranking import top_k, top_n_per_group
-from strata.plans.gold import Gold
+from strata.plans.gold import Gold, set_effectiveness, type_sets
 from strata.sources.warehouse import Warehouse
 
 # Separator of the species names in a chain string.
@@ -107,10 +107,37 @@ def move_learners(moves: DataFrame) -> DataFrame:
     return joined.select("move_name", "learn_method", "n_creatures", "n_creatures_any_method")
 
 
-def multiplier_counts(effectiveness: DataFrame) -> DataFrame:
-    """Creatures per (attacker, multiplier) of the weakness matrix."""
-    return effectiveness.groupBy("attacker", "final_damage_multiplier").agg(
-        F.count(F.lit(1)).alias("n_creatures"))
+def multiplier_counts(types: DataFrame, relations: DataFrame) -> DataFrame:
+    """Creatures per (attacker, multiplier), summed over type sets instead of creatures."""
+    sets = type_sets(types)
+    counts = sets.groupBy("type_set").agg(F.count(F.lit(1)).alias("n"))
+    return (set_effectiveness(sets, types, relations).join(counts, "type_set")
+            .groupBy("attacker", "final_damage_multiplier").agg(F.sum("n").alias("n_creatures")))
+
+
+def strongest_counters(profile: DataFrame, types: DataFrame, relations: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` creatures with the highest totals that hit a creature's weakness and not the reverse.
+
+    Who counters whom depends on types alone, so it is settled between type
+    sets.  Each set sends its ``n`` strongest; no two creatures are paired before that.
+    """
+    sets = type_sets(types)
+    weak = (set_effectiveness(sets, types, relations).filter("final_damage_multiplier > 1")
+            .select(F.col("type_set").alias("weak"), "attacker"))
+    carriers = sets.select(F.col("type_set").alias("strong")).distinct().select(
+        "strong", F.explode("strong").alias("attacker"))
+    threats = carriers.join(weak, "attacker").select("strong", "weak").distinct()
+    returned = threats.select(F.col("weak").alias("strong"), F.col("strong").alias("weak"))
+    counters = threats.join(returned, ["strong", "weak"], "left_anti")
+    fighters = profile.select("creature_id", "species_name", "bst").join(sets, "creature_id")
+    sent = top_n_per_group(fighters.filter("bst is not null"), ["type_set"], "bst", n, ties="first",
+                           tiebreak=["creature_id"], rank_col="_place").select(
+        F.col("type_set").alias("strong"), F.col("creature_id").alias("counter_id"),
+        F.col("species_name").alias("counter_name"), F.col("bst").alias("counter_bst"))
+    best = top_n_per_group(counters.join(sent, "strong"), ["weak"], "counter_bst", n, ties="first",
+                           tiebreak=["counter_id"], rank_col="ranking")
+    return fighters.join(best, F.col("type_set") == F.col("weak")).select(
+        "creature_id", "species_name", "ranking", "counter_id", "counter_name", "counter_bst")
 
 
 def matchups_by_type_set(types: DataFrame, relations: DataFrame) -> DataFrame:
@@ -119,8 +146,6 @@ def matchups_by_type_set(types: DataFrame, relations: DataFrame) -> DataFrame:
     Computed from the per-set products and the number of creatures per set,
     so no per-creature matrix row is built.
     """
-    from strata.plans.gold import set_effectiveness, type_sets
-
     sets = type_sets(types).withColumn("type_set", F.array_distinct("type_set"))
     per_set = set_effectiveness(sets, types, relations)
     counts = sets.groupBy("type_set").agg(F.count(F.lit(1)).alias("n_creatures"))
@@ -229,7 +254,14 @@ def move_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attacker_effectiveness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each attacker, creatures taking each multiplier from it."""
-    return multiplier_counts(_gold(spark, data_dir).effectiveness())
+    gold = _gold(spark, data_dir)
+    return multiplier_counts(gold.silver("types"), gold.silver("relations"))
+
+
+def top5_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five strongest creatures to send against each creature."""
+    gold = _gold(spark, data_dir)
+    return strongest_counters(gold.profile(), gold.silver("types"), gold.silver("relations"))
 
 
 def matchup_by_type_combo(spark: SparkSession, data_dir: str) -> DataFrame:

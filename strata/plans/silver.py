@@ -59,12 +59,12 @@ def current_state(history: DataFrame, name: str) -> DataFrame:
     return latest_per_key(history, spec.keys, "fetched_at", spec.tiebreak)
 
 
-def silver_frame(wh: Warehouse, name: str, from_tables: bool = False) -> DataFrame:
-    """A silver table: read from storage, or derived lazily from bronze history."""
+def silver_frame(wh: Warehouse, name: str, from_tables: bool = False, until=None) -> DataFrame:
+    """A silver table: read from storage, or derived lazily from bronze history up to ``until``."""
     spec = SILVER[name]
     if from_tables:
         return wh.table("silver", name, spec.schema)
-    return current_state(wh.history(spec.history), name)
+    return current_state(wh.history(spec.history, until=until), name)
 
 
 def write_silver(wh: Warehouse, name: str) -> DataFrame:

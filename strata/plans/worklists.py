@@ -56,6 +56,15 @@ def chain_worklist(wh: Warehouse) -> DataFrame:
     return pending(urls, loaded, "url")
 
 
+def stale_worklist(wh: Warehouse) -> DataFrame:
+    """Loaded creatures that were listed again after their newest detail fetch."""
+    listed = newest_roster_rows(wh.history("creature_roster")).select(
+        "id", "url", F.col("fetched_at").alias("last_listed"))
+    fetched = wh.history("creature_details").groupBy(F.col("creature_id").alias("id")).agg(
+        F.max("fetched_at").alias("last_fetched"))
+    return listed.join(fetched, "id").filter("last_fetched < last_listed")
+
+
 def latest_type_listing(wh: Warehouse) -> DataFrame:
     """(name, url) of the newest usable type listing, one row per listed element."""
     pages = usable(wh.history("api_responses"), schemas.LISTING_PAGE, "type-list",
@@ -80,6 +89,11 @@ def pending_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail_worklist(Warehouse.read_only(spark, data_dir))
 
 
+def stale_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creatures whose details are older than their newest listing: candidates for a re-fetch."""
+    return stale_worklist(Warehouse.read_only(spark, data_dir))
+
+
 def pending_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster entities with no species row, with the document URL to fetch."""
     return species_worklist(Warehouse.read_only(spark, data_dir))
