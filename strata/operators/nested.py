@@ -92,6 +92,6 @@ def tree_to_edges(docs: DataFrame, id_col: str, root: str, children_path: str,
         frontier = kids.select("_id", F.col("_child").alias("_node"))
     if not levels:
         return docs.sparkSession.createDataFrame(
-            [], f"{id_col} bigint, parent_name string, child_name string, "
+            [], f"{id_col} {docs.schema[id_col].dataType.simpleString()}, parent_name string, child_name string, "
             + ", ".join(f"{o} {t}" for o, (_, t) in child_fields.items()))
     return reduce(lambda a, b: a.unionByName(b), levels)

@@ -13,6 +13,8 @@ from that copy; all five appends then see the same batch.  Work-list URLs
 without any usable response are written to the run's ``<load>_skipped``
 folder with the outcome of their newest response and stay pending for the
 next run.
+With a ``request`` function a load asks for its work list itself: the answers
+are appended to the landed responses first, and only they are loaded.
 Loads are at-least-once: a rerun after a stop loads the ids still pending,
 and silver collapses any repeated rows.
 """
@@ -20,6 +22,8 @@ and silver collapses any repeated rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +40,7 @@ from strata.plans.silver import run_concurrently
 from strata.plans.worklists import (chain_worklist, detail_worklist,
                                     relation_worklist, species_worklist)
 from strata.sources import schemas
+from strata.sources.fetch import answers_from
 from strata.sources.responses import STATUS_OK, newest_per_url, usable, with_document
 from strata.sources.warehouse import Warehouse, new_run_id
 
@@ -54,12 +59,20 @@ RELATION_WEIGHTS = {
 NO_RELATIONS = ("none", 1.0)
 
 
+# Requests URLs (column request_url): (urls, resource, run stamp) -> rows of api_responses.
+Request = Callable[[DataFrame, str, object], DataFrame]
+
+
 class Load:
-    """One run of a load: its warehouse, run id and run stamp."""
+    """One run of a load: its warehouse, run id and run stamp, and how it requests documents."""
 
     def __init__(self, wh: Warehouse, run_ts=DEFAULT_RUN_TS, run_id: str | None = None,
-                 batch_size: int | None = None):
+                 batch_size: int | None = None, request: Request | None = None):
         self.wh = wh
+        self.request = request
+        # Per requested URL: its answer, and the rows that it gave (kept when the load requests).
+        self.answers: DataFrame | None = None
+        self.added: DataFrame | None = None
         self.run_id = run_id or new_run_id()
         # Every attempt of a run appends under a name of its own: its work list leaves out
         # what earlier attempts have stored, so it must add to their rows, not replace them.
@@ -87,6 +100,14 @@ class Load:
     def responses(self) -> DataFrame:
         return self.wh.history("api_responses")
 
+    def responses_to(self, urls: DataFrame, resource: str) -> DataFrame:
+        """Responses to some URLs: those that have landed, or those that this run requests."""
+        if self.request is None:
+            return self.responses().join(urls, "request_url", "left_semi")
+        # Stored before anything reads them, so that no retry asks twice.
+        self.wh.append(self.request(urls, resource, self.run_ts), "api_responses", self.attempt)
+        return self.wh.read_batch("api_responses", self.attempt)
+
     def stamp(self, df: DataFrame) -> DataFrame:
         """Give every row of the run the same UTC stamp."""
         return df.withColumn("fetched_at", self.run_ts)
@@ -103,13 +124,15 @@ class Load:
         then, so appending to a table the plan reads is safe; a retried task
         re-reads the same files.
         """
+        if self.request is not None and "request_url" in rows.columns:
+            rows = self.added = self.land(rows, f"{table}_rows")
         batch = self.run_id if whole else self.attempt
         self.wh.append(rows, table, batch_id=batch)
         return self.wh.read_batch(table, batch)
 
 
 def _resolve_documents(load: Load, work: DataFrame, url_col: str, schema,
-                       name: str) -> DataFrame:
+                       name: str, resource: str) -> DataFrame:
     """Work-list rows joined to the newest usable object response of their URL.
 
     One pass over the responses of the work-list URLs only: the semi join
@@ -120,7 +143,9 @@ def _resolve_documents(load: Load, work: DataFrame, url_col: str, schema,
     newest response ('missing' when none landed), and stay pending.
     """
     urls = work.select(F.col(url_col).alias("request_url")).distinct()
-    responses = with_document(load.responses().join(urls, "request_url", "left_semi"), schema)
+    if load.request is not None:
+        urls = load.land(urls.filter(F.col("request_url").isNotNull()), f"{name}_urls")
+    responses = with_document(load.responses_to(urls, resource), schema)
     usable = (F.col("status_code") == STATUS_OK) & F.col("doc").isNotNull()
     order = ordering_struct(newest_first("fetched_at") + descending_nulls_last(["response_id"]))
     outcome = (F.when(F.col("status_code").isNull() | (F.col("status_code") != STATUS_OK),
@@ -132,6 +157,7 @@ def _resolve_documents(load: Load, work: DataFrame, url_col: str, schema,
         F.min_by(F.struct("response_id", "status_code", "fetched_at", outcome.alias("reason")),
                  order).alias("_newest"))
     landed = load.land(urls.join(per_url, "request_url", "left"), f"{name}_responses")
+    load.answers = landed.select("request_url", "_newest.status_code", F.col("_best").isNotNull().alias("loaded"))
     skipped = load.land(landed.filter(F.col("_best").isNull()).select(
         "request_url", "_newest.response_id", "_newest.status_code", "_newest.fetched_at",
         F.coalesce("_newest.reason", F.lit("missing")).alias("reason")), f"{name}_skipped")
@@ -159,10 +185,10 @@ def load_catalog(load: Load) -> DataFrame:
 def load_details(load: Load) -> DataFrame:
     """Fetch documents of ids missing from any detail table; shred into all five."""
     work = load.capped(detail_worklist(load.wh).select("id", "url"), "id", "url")
-    found = _resolve_documents(load, work, "url", schemas.CREATURE_DOC, "details")
-    docs = load.stamp(found.select(F.col("doc.id").alias("creature_id"), "body", "doc"))
+    found = _resolve_documents(load, work, "url", schemas.CREATURE_DOC, "details", "creature")
+    docs = load.stamp(found.select("request_url", F.col("doc.id").alias("creature_id"), "body", "doc"))
     # The parsed batch is landed once; all five appends read this one copy.
-    landed = load.land(docs, "documents")
+    landed = load.added = load.land(docs, "documents")
     # The five appends read the same landed copy and are independent jobs.
     appends = {table: (lambda t=table, r=rows: load.append(r(landed), t))
                for table, rows in shred.CHILD_TABLES.items()}
@@ -174,8 +200,9 @@ def load_details(load: Load) -> DataFrame:
 def load_species(load: Load) -> DataFrame:
     """Fetch species documents for roster ids with no species row."""
     work = load.capped(species_worklist(load.wh), "id", "species_url")
-    found = _resolve_documents(load, work, "species_url", schemas.SPECIES_DOC, "species")
+    found = _resolve_documents(load, work, "species_url", schemas.SPECIES_DOC, "species", "creature-species")
     rows = found.select(
+        "request_url",
         F.col("id").alias("creature_id"), F.col("doc.name").alias("species_name"),
         F.col("doc.evolution_chain.url").alias("evolution_chain_url"),
         F.col("doc.color.name").alias("color"), F.col("doc.shape.name").alias("shape"),
@@ -195,12 +222,12 @@ def species_ids_by_name(species: DataFrame) -> DataFrame:
 def load_chains(load: Load) -> DataFrame:
     """Fetch every unloaded chain document and append one edge per parent-child link."""
     work = chain_worklist(load.wh)
-    found = _resolve_documents(load, work, "url", schemas.CHAIN_DOC_VARIANT, "chains")
-    trees = load.land(found.select(F.col("doc.id").alias("chain_id"),
+    found = _resolve_documents(load, work, "url", schemas.CHAIN_DOC_VARIANT, "chains", "evolution-chain")
+    trees = load.land(found.select(F.struct(F.col("doc.id").alias("chain_id"), "request_url").alias("of"),
                                    F.col("doc.chain").alias("root")), "trees")
-    links = tree_to_edges(trees, "chain_id", "root", "$.evolves_to", "$.species.name",
+    links = tree_to_edges(trees, "of", "root", "$.evolves_to", "$.species.name",
                           {"min_level": ("$.evolution_details[0].min_level", "bigint"),
-                           "trigger": ("$.evolution_details[0].trigger.name", "string")})
+                           "trigger": ("$.evolution_details[0].trigger.name", "string")}).select("of.*", "*").drop("of")
     names = species_ids_by_name(load.wh.history("creature_species"))
     parent = names.select(F.col("species_name").alias("parent_name"),
                           F.col("creature_id").alias("from_creature"))
@@ -214,13 +241,41 @@ def load_relations(load: Load) -> DataFrame:
     """Fetch relation documents of listed types never loaded as a source."""
     work = load.capped(relation_worklist(load.wh).select("name", "url").distinct(), "name",
                        "url")
-    found = _resolve_documents(load, work, "url", schemas.TYPE_DOC, "relations")
-    rows = labelled_edges(found.select(F.col("name").alias("source"), "doc"), ["source"],
+    found = _resolve_documents(load, work, "url", schemas.TYPE_DOC, "relations", "type")
+    rows = labelled_edges(found.select(F.col("name").alias("source"), "request_url", "doc"),
+                          ["source", "request_url"],
                           RELATION_WEIGHTS, target="target", weight="damage_multiplier",
                           sentinel=NO_RELATIONS)
     return load.append(load.stamp(rows), "type_relations")
 
 
+def _outcome(load: Load, name: str) -> DataFrame:
+    """Per URL that a load requested: status, whether it was loaded, and the rows that it gave."""
+    ends = [c for c in ("from_creature", "to_creature") if c in load.added.columns]
+    open_end = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ends], F.lit(False))
+    rows = load.added.groupBy("request_url").agg(F.count(F.lit(1)).alias("n_rows"),
+                                                 F.count_if(open_end).alias("n_unresolved"))
+    return load.answers.join(rows, "request_url", "left").select(
+        F.lit(name).alias("load_name"), "request_url", "status_code", "loaded",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.coalesce("n_unresolved", F.lit(0)).alias("n_unresolved"))
+
+
+def request_and_load(wh: Warehouse, request: Request, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Request and load everything that is pending; each load sees what earlier ones added.
+
+    Returns one row per load and requested URL.  A rerun requests only what is
+    still pending.
+    """
+    outcomes = []
+    for name, job in {"details": load_details, "species": load_species, "chains": load_chains,
+                      "relations": load_relations}.items():
+        load = Load(wh, run_ts, request=request)
+        job(load)
+        outcomes.append(_outcome(load, name))
+    return reduce(DataFrame.unionByName, outcomes)
+
+
 # ------------------------------------------------------------- entry points
 
 def _run(spark: SparkSession, data_dir: str, run_ts, job) -> DataFrame:
@@ -250,3 +305,9 @@ def ingest_chains(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) ->
 def ingest_relations(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Load damage relations of types not yet loaded; return the appended rows."""
     return _run(spark, data_dir, run_ts, load_relations)
+
+
+def fetch_and_load(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Request and load all pending documents from a stored copy of the API, ``remote_documents``."""
+    documents = spark.read.parquet(f"{data_dir}/remote_documents.parquet")
+    return request_and_load(Warehouse.scratch(spark, data_dir), answers_from(documents), run_ts)

@@ -46,3 +46,22 @@ def fetch_responses(work: DataFrame, url_col: str, resource: str, fetcher: Fetch
         F.xxhash64("request_url", stamp).alias("response_id"), "request_url",
         F.lit(resource).alias("resource"), "status_code", "body",
         stamp.alias("fetched_at")).select(*schemas.API_RESPONSES.fieldNames())
+
+
+def answers_from(documents: DataFrame) -> Callable[[DataFrame, str, object], DataFrame]:
+    """A request function that a stored copy of an API answers instead of the network.
+
+    ``documents`` has document_id, request_url, status_code and body.  The
+    greatest document_id of a URL counts; a URL without a row is not found (404).
+    """
+    def request(urls: DataFrame, resource: str, run_ts) -> DataFrame:
+        stamp = utc_timestamp(run_ts)
+        newest = documents.join(urls, "request_url", "left_semi").groupBy("request_url").agg(
+            F.max_by(F.struct("status_code", "body"), "document_id").alias("answer"))
+        return urls.join(newest, "request_url", "left").select(
+            F.xxhash64("request_url", stamp).alias("response_id"), "request_url",
+            F.lit(resource).alias("resource"),
+            F.when(F.col("answer").isNull(), 404).otherwise(F.col("answer.status_code")).alias("status_code"),
+            F.col("answer.body").alias("body"), stamp.alias("fetched_at"))
+
+    return request
