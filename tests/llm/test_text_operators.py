@@ -144,6 +144,19 @@ def test_boilerplate_lines_go_and_content_stays(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_short_pages_lose_a_long_frame_and_copied_pages_stay(spark):
+    # Made up for the test: a frame longer than its content, and a page with small edits in every copy.
+    top, end = [f"a long menu entry {i}" for i in range(4)], ["a long notice", "an even longer notice"]
+    rows = [(i, "\n".join([*top, f"text {i}", *end]), "a", "x", "y") for i in range(30)]
+    copied = [f"line {i} of a copied page" for i in range(12)]
+    edited = ["\n".join([*copied[:i % 12], f"edit {i}", *copied[i % 12 + 1:]]) for i in range(30)]
+    rows += [(30 + i, "\n".join([*top, text]) if i % 2 else text, "b", "x", "y") for i, text in enumerate(edited)]
+    rows += [(60 + i, "\n".join([*top, f"other {i}"]), "b", "x", "y") for i in range(40)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == ({i: f"text {i}" for i in range(30)} | {30 + i: text for i, text in enumerate(edited)}
+                     | {60 + i: f"other {i}" for i in range(40)})
+
+
 def test_license_rules_take_the_longest_row_of_sentences(spark):
     known = licenses.SENTENCES
     bsd = [known[s] + "." for s in ("bsd_grant", "bsd_source", "bsd_binary", "bsd_names")]
