@@ -16,7 +16,8 @@ from strata.llm.columns import unused
 from strata.llm.near_dedup import components
 from strata.session import new_scratch_dir
 
-MAX_RATIO = 0.1
+# Low, since sections and languages of a site have frames of their own.
+MAX_RATIO = 0.01
 MIN_PAGES = 5
 
 

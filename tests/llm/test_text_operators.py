@@ -157,6 +157,19 @@ def test_short_pages_lose_a_long_frame_and_copied_pages_stay(spark):
                      | {60 + i: f"other {i}" for i in range(40)})
 
 
+def test_frame_lines_of_a_few_pages_in_a_hundred_go(spark):
+    # Made up for the test: notices on 2, 3 and 5 % of a host's pages, above or below the content.
+    notices = ["two"] * 10 + ["three"] * 15 + ["five"] * 25 + [None] * 450
+    rows = []
+    for i, notice in enumerate(notices):
+        lines = [f"text {i}", f"more {i}"]
+        if notice:
+            lines.insert(i % 2 * 2, notice)
+        rows.append((i, "\n".join(lines), "a", "x", "y"))
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: f"text {i}\nmore {i}" for i in range(500)}
+
+
 def test_license_rules_take_the_longest_row_of_sentences(spark):
     known = licenses.SENTENCES
     bsd = [known[s] + "." for s in ("bsd_grant", "bsd_source", "bsd_binary", "bsd_names")]
