@@ -139,47 +139,62 @@ def _sketch(rows: DataFrame, weighted: bool) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Add ``similar`` to pairs (node, hub) of texts."""
+    """Add ``away``, the distance (1 less the similarity), and ``similar`` to pairs (node, hub) of texts."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
                 found = similarities(list(part["left"]), list(part["right"]))
-                yield pd.DataFrame({"node": part["node"], "hub": part["hub"], "similar": found >= similarity})
+                yield pd.DataFrame({"node": part["node"], "hub": part["hub"], "away": 1 - found,
+                                    "similar": found >= similarity})
 
     left = texts.select("node", F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("hub"), F.col("text").alias("right"))
     return (pairs.join(left, "node").join(right, "hub").select("node", "hub", "left", "right")
-            .mapInPandas(compare, "node long, hub long, similar boolean"))
+            .mapInPandas(compare, "node long, hub long, away double, similar boolean"))
 
 
-def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (node, hub) of similar texts that connect whoever shares a band key.
+def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``class`` of all texts that similar ones connect, among those that share a band key.
 
-    Within a key, all are compared with one hub instead of with each other: the
-    text with the most company over all its keys, which is the one that others
-    were made from.  Those that differ from it go on among themselves with four
-    times as many hubs each time, until nobody is left to compare.
+    Within a key, all are first compared with one hub: the text with the most
+    company over all its keys, which is often the one that others were made from.
+    A key is done when its texts are in one class.  Otherwise texts outside its
+    largest class become hubs, four times as many each time, until none is left.
+    Left out are only pairs that are connected already, and those that their
+    distances from the first hub keep apart: Jaccard distance obeys the triangle
+    inequality.
     """
-    links, hubs_by_key = None, 1
+    reach = 1 - similarity + 1e-9
+    members = members.select("key", "node", F.col("node").alias("class"), F.lit(0.0).alias("away"))
+    outside, classes, hubs_by_key = members, None, 1
     while True:
         slot = F.pmod(F.xxhash64("node"), F.lit(hubs_by_key)).alias("slot")
         company = members.groupBy("node").agg(F.count("*").alias("company"))
-        hubs = (members.join(company, "node").groupBy("key", slot)
-                .agg(F.max(F.struct("company", (-F.col("node")).alias("first"))).alias("top"))
-                .select("key", (-F.col("top.first")).alias("hub")))
-        met = _written(members.join(hubs, "key").filter("node != hub"))
+        hubs = _written(outside.join(company, "node").groupBy("key", slot)
+                        .agg(F.max(F.struct("company", (-F.col("node")).alias("first"), "class", "away")).alias("top"))
+                        .select("key", (-F.col("top.first")).alias("hub"), F.col("top.class").alias("hub_class"),
+                                F.col("top.away").alias("hub_away")))
+        apart = (F.col("class") != F.col("hub_class")) & (F.abs(F.col("away") - F.col("hub_away")) <= reach)
+        met = _written(members.join(hubs, "key").filter(apart).select("key", "node", "hub"))
         pairs = met.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
         compared = _written(_compare(pairs.distinct(), texts, similarity))
-        found = compared.filter("similar").select("node", "hub")
-        links = found if links is None else links.unionByName(found)
-        if compared.filter("not similar").isEmpty():
-            return links
-        # Done are the hubs, which have met everyone, and whoever has found a similar one.
-        both = found.unionByName(found.select(F.col("hub").alias("node"), F.col("node").alias("hub")))
-        done = (met.join(both, ["node", "hub"], "left_semi").select("key", "node")
-                .unionByName(hubs.select("key", F.col("hub").alias("node"))).distinct())
-        members = _written(members.join(done, ["key", "node"], "left_anti"))
+        found = compared.filter("similar").select("node", F.col("hub").alias("class"))
+        classes = _written(components(found if classes is None else classes.unionByName(found)))
+        left = members.join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti").drop("class")
+        if hubs_by_key == 1:
+            both = compared.select("node", "hub", "away").unionByName(
+                compared.select(F.col("hub").alias("node"), F.col("node").alias("hub"), "away"))
+            left = left.drop("away").join(met.join(both, ["node", "hub"]).select("key", "node", "away"), ["key", "node"])
+        left = _written(left.join(classes, "node", "left")
+                        .select("key", "node", F.coalesce("class", "node").alias("class"), "away"))
+        largest = (left.groupBy("key", "class").agg(F.count("*").alias("n"))
+                   .groupBy("key").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
+                   .filter("classes > 1").select("key", F.col("top.class").alias("largest")))
+        members = _written(left.join(largest, "key"))
+        if members.isEmpty():
+            return classes
+        outside = members.filter("class != largest")
         hubs_by_key *= 4
 
 
@@ -235,7 +250,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: b
     nodes = _written(members.select("node").distinct())
     texts = _written(rows.join(nodes, rows["doc_id"] == nodes["node"], "left_semi")
                      .select(F.col("doc_id").alias("node"), "text"))
-    classes = components(_linked(members, texts, similarity))
+    classes = _classes(members, texts, similarity)
     classes = (copies.select("print", "node").join(classes, "node", "left")
                .select("print", F.coalesce("class", "node").alias("class")))
     return (sketched.select("doc_id", "print").join(classes, "print", "left")

@@ -124,6 +124,19 @@ def test_near_duplicates_equal_the_classes_of_all_pairs(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_successive_versions_of_a_text_share_a_class(spark):
+    rng, texts = random.Random(5), []
+    for chain in range(60):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(154)]
+        for _ in range(20):
+            at = rng.randrange(4, 142)
+            words[at:at + 8] = [f"w{rng.randrange(10**6)}" for _ in range(8)]
+            texts.append(" ".join(words))
+    assert all(_similar(a, b) >= 0.8 for i, (a, b) in enumerate(zip(texts, texts[1:])) if i % 20 < 19)
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(_docs(spark, texts)).collect()}
+    assert found == {i: i - i % 20 for i in range(len(texts))}
+
+
 def test_darts_agree_as_often_as_weighted_sets_overlap():
     owner, elements = np.array([0, 0, 1, 1]), np.array([5, 6, 5, 6], np.uint64)
     found = near_dedup.throw_darts(owner, elements, np.array([3, 1.5, 1.5, 1.5]), 3, coordinates=4000)
