@@ -31,6 +31,9 @@ SENTENCES = {
     "gpl_free": "this program is free software you can redistribute it and or modify it under the"
                 " terms of the gnu general public license as published by the free software"
                 " foundation either version 3 of the license or at your option any later version",
+    "gpl_free_rest": "you can redistribute it and or modify it under the terms of the gnu general public"
+                     " license as published by the free software foundation either version 3 of the"
+                     " license or at your option any later version",
     "gpl_copy": "you should have received a copy of the gnu general public license along with this"
                 " program",
     "cc_by_nc_notice": "licensed under cc by nc 4 0",
@@ -60,6 +63,8 @@ RULES = (
     ("BSD-2-Clause", ("bsd_grant", "bsd_source", "bsd_binary")),
     ("GPL-3.0-or-later", ("gpl_free", "gpl_copy")),
     ("GPL-3.0-or-later", ("gpl_free",)),
+    ("GPL-3.0-or-later", ("gpl_free_rest", "gpl_copy")),
+    ("GPL-3.0-or-later", ("gpl_free_rest",)),
     ("GPL-3.0-or-later", ("spdx_gpl3",)),
     ("Apache-2.0", ("apache_notice_the", "apache_comply", "apache_copy")),
     ("Apache-2.0", ("apache_notice_the",)),
@@ -77,19 +82,29 @@ RULES = (
     ("all-rights-reserved", ("reserved",)),
 )
 
-# A sentence ends with its line or at a stop before white space.
-ENDS = r"\n|(?<=[.;:!?])\s+"
+# A sentence ends at a stop before white space, at a blank line, and at a colon that
+# ends its line. Marks that open a line, as in comments and lists, belong to no sentence.
+ENDS = r"(?<=[.;!?])\s+|(?<=:)[ \t\r]*\n|\n(?:[^\p{L}\p{N}\n]*\n)+"
 
 
-def _normalised(sentences: Column) -> Column:
-    return F.transform(sentences, lambda s: F.btrim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+def _normalised(sentence: Column) -> Column:
+    return F.btrim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
 def recognised(text: Column) -> Column:
-    """The names of the known sentences of a text, in order."""
+    """The names of the known sentences of a text, in order.
+
+    A sentence can be wrapped over lines. Where the joined lines are not a known
+    sentence, each line is looked up by itself, since notices often lack a stop.
+    """
     known = F.create_map(*[F.lit(x) for x in chain(*((s, n) for n, s in SENTENCES.items()))])
-    found = F.filter(_normalised(F.split(text, ENDS)), lambda s: s.isin(*SENTENCES.values()))
-    return F.transform(found, lambda s: F.element_at(known, s))
+
+    def names(sentences: Column) -> Column:
+        found = F.filter(F.transform(sentences, _normalised), lambda s: s.isin(*SENTENCES.values()))
+        return F.transform(found, lambda s: F.element_at(known, s))
+
+    return F.flatten(F.transform(F.split(text, ENDS), lambda part: F.when(
+        _normalised(part).isin(*SENTENCES.values()), names(F.array(part))).otherwise(names(F.split(part, "\n")))))
 
 
 def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:

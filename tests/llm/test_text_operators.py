@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -193,6 +194,24 @@ def test_license_rules_take_the_longest_row_of_sentences(spark):
                      6: ["Apache-2.0", "all-rights-reserved"]}
 
 
+def test_license_notices_in_headers_and_wrapped_over_lines_are_found(spark):
+    known = licenses.SENTENCES
+    mit = "Copyright (c) A. Body\n\n" + textwrap.fill(known["mit_grant"] + ":", 70) + "\n\nThe above"
+    bsd = "\n".join(textwrap.fill(f"{i}. {known[s]}.", 70, subsequent_indent="   ") for i, s in
+                    enumerate(("bsd_source", "bsd_binary", "bsd_names"), 1))
+    bsd = "Copyright A. Body\nAll rights reserved.\n\n" + textwrap.fill(known["bsd_grant"] + ":", 70) + "\n" + bsd
+    gpl = [textwrap.fill(known["gpl_free"].replace("software you", f"software{mark} you", 1) + ".", 70)
+           for mark in ":;"]
+    commented = "/*\n * A tool\n *\n" + textwrap.indent(gpl[0], " * ") + "\n */"
+    apache = ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in\n'
+              "compliance with the License. You may obtain a copy of the License at\n\n    an address")
+    texts = ["# SPDX-License-Identifier: MIT\nimport os", "// SPDX-License-Identifier: Apache-2.0", mit, bsd, *gpl,
+             commented, apache]
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(_docs(spark, texts)).collect()}
+    assert found == dict(enumerate([["MIT"], ["Apache-2.0"], ["MIT"], ["BSD-3-Clause", "all-rights-reserved"],
+                                    *[["GPL-3.0-or-later"]] * 3, ["Apache-2.0"]]))
+
+
 # Made up for the tests: syllables of two invented languages.
 LANGUAGES = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ein", "ver"]}
 
