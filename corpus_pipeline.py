@@ -41,13 +41,25 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-duplicates, the one with the smallest id.
 
-    Rows without an id cannot be told apart and stay.
+    Of rows with the same id and text one stays, and of rows without an id one
+    for each text.
     """
     extra = near_dedup.near_duplicates(docs).filter("doc_id != class_id").select(F.col("doc_id").alias("extra_id"))
     written = new_scratch_dir(spark, "extra")
     extra.write.parquet(written)
     extra = spark.read.schema(extra.schema).parquet(written)
-    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    kept = docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+
+    # Only rows that are repeated are grouped whole; the others stay where they are.
+    key, text_print = unused(docs, "repeated_id"), unused(docs, "text_print")
+    repeated = (docs.groupBy(F.col("doc_id").alias(key), F.md5("text").alias(text_print))
+                .agg(F.count("*").alias("n")).filter("n > 1").drop("n"))
+    written = new_scratch_dir(spark, "repeated")
+    repeated.write.parquet(written)
+    repeated = spark.read.schema(repeated.schema).parquet(written)
+    same = kept["doc_id"].eqNullSafe(repeated[key]) & F.md5(kept["text"]).eqNullSafe(repeated[text_print])
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from strata.llm import byte_bpe, language_id, licenses, line_dedup, near_dedup, packing, quality, quality_rules
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,6 +139,14 @@ def test_successive_versions_of_a_text_share_a_class(spark):
     assert found == {i: i - i % 20 for i in range(len(texts))}
 
 
+def test_repeated_rows_and_copies_without_an_id_stay_once(spark):
+    rows = [(1, "one text"), (1, "one text"), (2, "one text"), (3, "another"), (None, "no id"), (None, "no id"),
+            (None, "no id either")]
+    docs = spark.createDataFrame([(*row, "a", "x", "y") for row in rows], DOCS)
+    found = Counter((r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert found == Counter({(1, "one text"), (3, "another"), (None, "no id"), (None, "no id either")})
+
+
 def test_darts_agree_as_often_as_weighted_sets_overlap():
     owner, elements = np.array([0, 0, 1, 1]), np.array([5, 6, 5, 6], np.uint64)
     found = near_dedup.throw_darts(owner, elements, np.array([3, 1.5, 1.5, 1.5]), 3, coordinates=4000)
