@@ -74,10 +74,12 @@ def format_chats(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     ``messages`` has tree, message, parent, role, text and score.  A branch
     scores the mean of its messages; ties go to the smaller leaf.  ``branches``
     limits how many of a tree are returned, None returns all.  A null text or
-    role counts as empty, a null score as 0.  Returns ``tree``, ``leaf``,
+    role counts as empty, a null score as 0, and null is a tree like others.  Returns ``tree``, ``leaf``,
     ``rank``, ``formatted`` and ``loss``: the spans (start, length in
     characters) of assistant texts in ``formatted``, as they stand there.
     """
+    # In a struct, a null tree equals itself, so that joins keep its messages.
+    messages = messages.withColumn("tree", F.struct(F.col("tree").alias("id")))
     parts = messages.select("tree", "message", F.coalesce("role", F.lit("")).alias("role"),
                             F.coalesce("text", F.lit("")).alias("text"),
                             F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
@@ -104,7 +106,8 @@ def format_chats(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     loss = F.sort_array(F.collect_list(F.when(F.col("role") == ASSISTANT, span)))
     return (rows.groupBy("tree", "leaf", "rank")
             .agg(F.array_join(F.transform(turns, lambda t: t["turn"]), "").alias("formatted"),
-                 loss.alias("loss")))
+                 loss.alias("loss"))
+            .withColumn("tree", F.col("tree.id")))
 
 
 def read_turns(formatted: Column) -> Column:

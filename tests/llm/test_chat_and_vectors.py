@@ -51,3 +51,13 @@ def test_factor_one_finds_exactly_the_nearest(spark):
         assert own.sort_values("rank")["id"].tolist() == best.tolist()
         assert np.allclose(own.sort_values("rank")["score"], scores[best])
     assert vantage.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_id_are_formatted(spark):
+    # Made up for the test: chat turns.
+    turns = spark.createDataFrame([(None, 1, "user", "hi"), (None, 2, "assistant", "yes"), ("a", 1, "user", "no")],
+                                  "conv_id string, turn long, role string, text string")
+    formatted = chat.format_chats(chat.threads(turns))
+    found = {r.tree: [tuple(t) for t in r.turns]
+             for r in formatted.select("tree", chat.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert found == {None: [("user", "hi"), ("assistant", "yes")], "a": [("user", "no")]}
