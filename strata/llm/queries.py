@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, chat, language_id, licenses, line_dedup, near_dedup, packing, quality,
-                        quality_rules, vantage)
+from strata.llm import (byte_bpe, chat, language_id, licenses, line_dedup, near_dedup, packing, periodic,
+                        quality, quality_rules, vantage)
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -128,3 +128,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
                                                            F.col("embedding").alias("vector"))
     found = vantage.nearest(vectors, vectors.filter(F.col("id") % 20 == 0), k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def digest_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every text: how many, the longest, and digests of all and of what is left.
+
+    ``docs`` has doc_id and text.
+    """
+    run = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = periodic.periodic_runs(docs).select("*", run.alias("longest"))
+    start, length, period = -F.col("longest.col2"), F.col("longest.length"), -F.col("longest.col3")
+    return rows.select("doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+                       period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                       F.sha2("collapsed", 256).alias("collapsed_sha256"))
