@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, chat, language_id, licenses, line_dedup, near_dedup, packing, periodic,
-                        quality, quality_rules, vantage)
+from strata.llm import (byte_bpe, chat, filter_audit, language_id, licenses, line_dedup, near_dedup, packing,
+                        periodic, quality, quality_rules, vantage)
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -143,3 +143,12 @@ def digest_runs(docs: DataFrame) -> DataFrame:
                        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters do to the documents of each source, in every order of applying them."""
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    masks = filter_audit.failure_masks(_table(spark, data_dir, "documents")).join(labels, "doc_id", "left")
+    letters = "".join(filter_audit.TEXT_FILTERS) + filter_audit.COPY_FILTER
+    return filter_audit.audit_orders(masks, letters, F.coalesce("source", F.lit("")), F.col("good"), F.col("toxic"))
