@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (byte_bpe, chat, filter_audit, language_id, licenses, line_dedup, near_dedup, packing,
-                        periodic, quality, quality_rules, vantage)
+                        periodic, private_data, quality, quality_rules, vantage)
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -152,3 +152,19 @@ def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     masks = filter_audit.failure_masks(_table(spark, data_dir, "documents")).join(labels, "doc_id", "left")
     letters = "".join(filter_audit.TEXT_FILTERS) + filter_audit.COPY_FILTER
     return filter_audit.audit_orders(masks, letters, F.coalesce("source", F.lit("")), F.col("good"), F.col("toxic"))
+
+
+def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the usual shapes, and all spans as text."""
+    names = F.array(*[F.lit(name) for name in private_data.KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    rows = private_data.find_private_data(_table(spark, data_dir, "documents"))
+    return rows.select("doc_id", *[count(i).alias(f"n_{name}") for i, name in enumerate(private_data.KINDS)],
+                       F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
+                       listed(F.array_sort(F.concat("spans", "discovered"))).alias("spans"))
