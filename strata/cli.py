@@ -15,11 +15,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from strata.plans import (audits, chains, changes, gold, history, ingest, refresh, reports, silver,
+from strata.plans import (audits, chains, changes, comparisons, gold, history, ingest, refresh, reports, silver,
                           validation, worklists)
 from strata.streaming import jobs as streaming
 
-_MODULES = [silver, gold, reports, history, changes, worklists, ingest, refresh, audits, validation, chains,
+_MODULES = [silver, gold, reports, comparisons, history, changes, worklists, ingest, refresh, audits, validation, chains,
             streaming]
 
 
