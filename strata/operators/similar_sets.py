@@ -25,12 +25,11 @@ SLACK = 1e-9
 
 
 def rare_first(members: DataFrame, set_id: str, item: str) -> DataFrame:
-    """``set_id``, ``items`` (the set's distinct items, rare ones first) and ``size``.
+    """``set_id``, ``items`` (rare ones first) and ``size``.
 
-    ``members`` has a row for each item of each set.  Repeated rows and rows without an
-    item count for nothing.
+    ``members`` has one row for each item of each set, without repeats.
     """
-    rows = members.filter(F.col(item).isNotNull()).select(set_id, item).distinct()
+    rows = members.select(set_id, item)
     counts = rows.groupBy(item).agg(F.count("*").alias("_n"))
     ordered = F.array_sort(F.collect_list(F.struct("_n", item)))
     return (rows.join(counts, item).groupBy(set_id).agg(ordered.alias("_ordered"))
@@ -100,10 +99,12 @@ def candidate_pairs(sets: DataFrame, set_id: str, similarity: float, known: str
 def similar_pairs(members: DataFrame, set_id: str, item: str, similarity: float) -> DataFrame:
     """All pairs of different sets at ``similarity`` (shared items by items of either) or more.
 
-    ``members`` has a row for each item of each set.  Returns ``a`` (the smaller id), ``b``, ``n_shared`` and
+    ``members`` has a row for each item of each set; repeated rows and those without an item or a
+    set count for nothing.  Returns ``a`` (the smaller id), ``b``, ``n_shared`` and
     ``similarity``.  Equal sets are compared with others once and paired at the end, so that only the
     result grows with their number.  Sets without items are in no pair.
     """
+    members = members.select(set_id, item).dropna().distinct()
     sets = materialize(rare_first(members, set_id, item).withColumn("_print", F.sha2(F.to_json(F.array_sort("items")), 256)))
     # One set stands for all that are equal to it.
     first = materialize(sets.groupBy("_print").agg(F.min_by(F.struct(set_id, "items", "size"), set_id).alias("_first"))
