@@ -14,7 +14,6 @@ the characters that begin a piece.  Pieces are merged once and cached.
 from __future__ import annotations
 
 import base64
-import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property
 
@@ -23,7 +22,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 
-from strata.llm.text import END, code_points, runs, table_of
+from strata.llm.text import END, code_points, kept, runs
 
 # Symbols. The last white space before other text stands apart: a plain blank
 # joins the piece after it, any other character is a piece of its own.
@@ -96,10 +95,14 @@ def _scan(functions: np.ndarray, block: int = 64) -> np.ndarray:
 
 @cache
 def _symbols() -> np.ndarray:
-    white = "\t\n\v\f\r \x85\xa0     　" + "".join(
-        map(chr, range(0x2000, 0x200B)))
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = table_of(lambda c: WHITE if c in white else kinds.get(unicodedata.category(c)[0], OTHER))
+    """The symbol of every character, by the library's own character classes."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, END)]))
+    table = np.full(END + 1, OTHER, np.uint8)
+    for symbol, pattern in ((WHITE, r"\s"), (LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+        # Only what the pattern matches is encoded, here byte by byte.
+        found = tiktoken.Encoding(pattern, pat_str=pattern, special_tokens={},
+                                  mergeable_ranks={bytes([b]): b for b in range(256)}).encode_ordinary(characters)
+        table[[ord(c) for c in bytes(found).decode()]] = symbol
     table[END] = STOP
     return table
 
@@ -188,16 +191,9 @@ class ByteBPE:
         return self._bytes[shift + np.arange(len(shift))].tobytes()
 
 
-_LOADED: dict[int, ByteBPE] = {}
-
-
 def _loaded(rank_file: bytes) -> ByteBPE:
     """One coder for each Python worker, which keeps its cache from task to task."""
-    key = hash(rank_file)
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = ByteBPE(rank_file)
-    return _LOADED[key]
+    return kept(("bytes", hash(rank_file)), lambda: ByteBPE(rank_file))
 
 
 def encode_texts(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id",

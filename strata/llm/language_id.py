@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import code_points, runs, table_of
+from strata.llm.text import code_points, forget, runs, table_of
 
 BITS = 6
 SYMBOLS = 1 << BITS
@@ -201,6 +201,7 @@ def identify(docs: DataFrame, models: LanguageModels, text: Column) -> Column:
 
     @F.pandas_udf("language string, score double, rejected boolean")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget()
         for batch in texts:
             parts = [shared.value.predict(run) for run in runs(batch)]
             yield pd.concat(parts, ignore_index=True) if parts else shared.value.predict([])

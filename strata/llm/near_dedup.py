@@ -5,7 +5,7 @@ of each shingle: as wide as its weight, and open-ended in rank.  Where they land
 depends on the shingle alone, so two documents share the darts of what they
 share.  Each signature coordinate keeps its earliest dart, and two signatures
 agree in a coordinate as often as the sets overlap.  Documents that agree in a
-whole band of coordinates are compared exactly.
+whole band of coordinates are candidates, and an exact comparison decides.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import code_points, mixed, runs, word_hashes
+from strata.llm.text import RUN_CHARS, code_points, forget, mixed, runs, word_hashes
+from strata.operators.similar_sets import candidate_pairs, rare_first
 from strata.session import new_scratch_dir, shared_dir
 
 SHINGLE_WORDS = 5
@@ -26,6 +27,9 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 6
 COORDINATES = BANDS * BAND_ROWS
 
+# How often all texts of a key are compared with one of them before rare shingles decide.
+HUB_ROUNDS = 2
+
 TEXT_BITS = 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -112,14 +116,28 @@ def band_keys(run: list[str], weighted: bool = False) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def similarities(left: list[str], right: list[str]) -> np.ndarray:
+def elements(run: list[str], weighted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The set that stands for each text of a run: text and element.
+
+    With ``weighted``, a shingle that occurs n times gives n elements, so that the overlap of
+    two sets is that of the weighted ones.
+    """
+    text, items, counts = shingles(run)
+    if weighted:
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        text, items = np.repeat(text, counts), np.repeat(items, counts)
+        again = nth > 0
+        items[again] = mixed(items[again] + nth[again].astype(np.uint64) * ODD) >> np.uint64(TEXT_BITS)
+    return text, items
+
+
+def similarities(left: list[str], right: list[str], weighted: bool = False) -> np.ndarray:
     """The share of common shingles among all shingles of each pair of texts."""
-    text, items, _ = shingles([*left, *right])
+    text, items = elements([*left, *right], weighted)
     text = text % len(left) if left else text
-    _, both = np.unique((text.astype(np.uint64) << np.uint64(64 - TEXT_BITS)) | items, return_counts=True)
-    pair = np.unique((text.astype(np.uint64) << np.uint64(64 - TEXT_BITS)) | items)
+    pair, times = np.unique((text.astype(np.uint64) << np.uint64(64 - TEXT_BITS)) | items, return_counts=True)
     pair = (pair >> np.uint64(64 - TEXT_BITS)).astype(np.int64)
-    return np.bincount(pair[both == 2], minlength=len(left)) / np.maximum(np.bincount(pair, minlength=len(left)), 1)
+    return np.bincount(pair[times == 2], minlength=len(left)) / np.maximum(np.bincount(pair, minlength=len(left)), 1)
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -132,70 +150,80 @@ def _written(df: DataFrame) -> DataFrame:
 def _sketch(rows: DataFrame, weighted: bool) -> DataFrame:
     @F.pandas_udf("array<long>")
     def bands(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget()
         for batch in texts:
             yield pd.Series([row for run in runs(batch) for row in band_keys(run, weighted)], dtype=object)
 
     return rows.select("doc_id", F.md5("text").alias("print"), bands("text").alias("bands"))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Add ``away``, the distance (1 less the similarity), and ``similar`` to pairs (node, hub) of texts."""
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, weighted: bool) -> DataFrame:
+    """Those of the pairs (node, hub) whose texts are similar."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                found = similarities(list(part["left"]), list(part["right"]))
-                yield pd.DataFrame({"node": part["node"], "hub": part["hub"], "away": 1 - found,
-                                    "similar": found >= similarity})
+            # As many pairs at a time as have RUN_CHARS characters together.
+            chars = (batch["left"].str.len() + batch["right"].str.len()).cumsum()
+            for _, part in batch.groupby(chars // RUN_CHARS):
+                found = similarities(list(part["left"]), list(part["right"]), weighted) >= similarity
+                yield part.loc[found, ["node", "hub"]]
 
     left = texts.select("node", F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("hub"), F.col("text").alias("right"))
     return (pairs.join(left, "node").join(right, "hub").select("node", "hub", "left", "right")
-            .mapInPandas(compare, "node long, hub long, away double, similar boolean"))
+            .mapInPandas(compare, "node long, hub long"))
 
 
-def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _elements(texts: DataFrame, weighted: bool) -> DataFrame:
+    """``node`` and ``element``, a row for each element of each text's set."""
+    def list_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            first = 0
+            for run in runs(batch["text"]):
+                text, items = elements(run, weighted)
+                yield pd.DataFrame({"node": batch["node"].to_numpy()[first + text], "element": items.view(np.int64)})
+                first += len(run)
+
+    return texts.select("node", "text").mapInPandas(list_elements, "node long, element long")
+
+
+def _open_keys(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the keys whose texts are in several classes, and whether each is outside the largest one."""
+    members = (members.select("key", "node").join(classes, "node", "left")
+               .select("key", "node", F.coalesce("class", "node").alias("class")))
+    largest = (members.groupBy("key", "class").agg(F.count("*").alias("n"))
+               .groupBy("key").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
+               .filter("classes > 1").select("key", F.col("top.class").alias("largest")))
+    return _written(members.join(largest, "key").select("key", "node", "class",
+                                                        (F.col("class") != F.col("largest")).alias("outside")))
+
+
+def _classes(members: DataFrame, texts: DataFrame, similarity: float, weighted: bool) -> DataFrame:
     """``node`` and ``class`` of all texts that similar ones connect, among those that share a band key.
 
-    Within a key, all are first compared with one hub: the text with the most
-    company over all its keys, which is often the one that others were made from.
-    A key is done when its texts are in one class.  Otherwise texts outside its
-    largest class become hubs, four times as many each time, until none is left.
-    Left out are only pairs that are connected already, and those that their
-    distances from the first hub keep apart: Jaccard distance obeys the triangle
-    inequality.
+    Within a key, all are first compared with one hub: the text with the most company over
+    all its keys, which is often the one that others were made from.  That connects most
+    copies without comparing them with each other.  A second hub comes from outside the
+    largest class of each key.  Texts in keys that still hold several classes are then joined by
+    their rare shingles, which finds every similar pair that is not connected yet.
     """
-    reach = 1 - similarity + 1e-9
-    members = members.select("key", "node", F.col("node").alias("class"), F.lit(0.0).alias("away"))
-    outside, classes, hubs_by_key = members, None, 1
-    while True:
-        slot = F.pmod(F.xxhash64("node"), F.lit(hubs_by_key)).alias("slot")
+    links = texts.select("node", F.col("node").alias("hub")).limit(0)
+    members = members.select("key", "node", F.col("node").alias("class"), F.lit(True).alias("outside"))
+    for _ in range(HUB_ROUNDS):
         company = members.groupBy("node").agg(F.count("*").alias("company"))
-        hubs = _written(outside.join(company, "node").groupBy("key", slot)
-                        .agg(F.max(F.struct("company", (-F.col("node")).alias("first"), "class", "away")).alias("top"))
-                        .select("key", (-F.col("top.first")).alias("hub"), F.col("top.class").alias("hub_class"),
-                                F.col("top.away").alias("hub_away")))
-        apart = (F.col("class") != F.col("hub_class")) & (F.abs(F.col("away") - F.col("hub_away")) <= reach)
-        met = _written(members.join(hubs, "key").filter(apart).select("key", "node", "hub"))
-        pairs = met.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
-        compared = _written(_compare(pairs.distinct(), texts, similarity))
-        found = compared.filter("similar").select("node", F.col("hub").alias("class"))
-        classes = _written(components(found if classes is None else classes.unionByName(found)))
-        left = members.join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti").drop("class")
-        if hubs_by_key == 1:
-            both = compared.select("node", "hub", "away").unionByName(
-                compared.select(F.col("hub").alias("node"), F.col("node").alias("hub"), "away"))
-            left = left.drop("away").join(met.join(both, ["node", "hub"]).select("key", "node", "away"), ["key", "node"])
-        left = _written(left.join(classes, "node", "left")
-                        .select("key", "node", F.coalesce("class", "node").alias("class"), "away"))
-        largest = (left.groupBy("key", "class").agg(F.count("*").alias("n"))
-                   .groupBy("key").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
-                   .filter("classes > 1").select("key", F.col("top.class").alias("largest")))
-        members = _written(left.join(largest, "key"))
-        if members.isEmpty():
-            return classes
-        outside = members.filter("class != largest")
-        hubs_by_key *= 4
+        hubs = _written(members.filter("outside").join(company, "node").groupBy("key")
+                        .agg(F.max(F.struct("company", (-F.col("node")).alias("first"), "class")).alias("top"))
+                        .select("key", (-F.col("top.first")).alias("hub"), F.col("top.class").alias("hub_class")))
+        met = members.join(hubs, "key").filter("class != hub_class").select("node", "hub").distinct()
+        links = _written(links.unionByName(_similar(met, texts, similarity, weighted)))
+        classes = _written(components(links))
+        members = _open_keys(members, classes)
+    rest = _written(members.select("node", "class").distinct())
+    alone = texts.join(rest, "node", "left_semi").dropDuplicates(["node"])
+    sets = rare_first(_elements(alone, weighted), "node", "element")
+    pairs = _written(candidate_pairs(_written(sets.join(rest, "node")), "node", similarity, known="class"))
+    found = _similar(pairs.select(F.col("a").alias("node"), F.col("b").alias("hub")), texts, similarity, weighted)
+    return _written(components(classes.select("node", F.col("class").alias("hub")).unionByName(found)))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -227,15 +255,15 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = False,
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = True,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
     Returns ``doc_id`` and ``class_id``, the smallest id of the class, one row
     for each id.  Equal texts share a class, empty ones too.  Texts share one
-    if their sets of five-word shingles overlap by ``similarity`` or more, and
-    so do those that such pairs connect.  ``weighted`` lets repeated shingles
-    weigh more when candidates are sought.  A null text is in a class of its
+    if their five-word shingles overlap by ``similarity`` or more, and
+    so do those that such pairs connect.  Shingles weigh as much as they occur,
+    or all the same without ``weighted``.  A null text is in a class of its
     own; rows without an id are left out.
     """
     rows = (docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
@@ -250,7 +278,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: b
     nodes = _written(members.select("node").distinct())
     texts = _written(rows.join(nodes, rows["doc_id"] == nodes["node"], "left_semi")
                      .select(F.col("doc_id").alias("node"), "text"))
-    classes = _classes(members, texts, similarity)
+    classes = _classes(members, texts, similarity, weighted)
     classes = (copies.select("print", "node").join(classes, "node", "left")
                .select("print", F.coalesce("class", "node").alias("class")))
     return (sketched.select("doc_id", "print").join(classes, "print", "left")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.text import runs
+from strata.llm.text import kept, runs
 from strata.session import new_scratch_dir
 
 SEQUENCE_TOKENS = 2048
@@ -119,18 +119,6 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-_LOADED: dict[int, WordTokenizer] = {}
-
-
-def _loaded(tokenizer_json: str) -> WordTokenizer:
-    """One tokenizer for each Python worker, which keeps its cache from task to task."""
-    key = hash(tokenizer_json)
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = WordTokenizer(tokenizer_json)
-    return _LOADED[key]
-
-
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str = "doc_id",
              text_column: str = "text") -> DataFrame:
     """Token ids of every whole text, each closed by ``end_id``, numbered by partition.
@@ -144,7 +132,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str =
     end = pack_ids([end_id])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _loaded(shared.value)
+        tokenizer = kept(("words", hash(shared.value)), lambda: WordTokenizer(shared.value))
         part, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             first = 0

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import code_points, runs, table_of, word_hashes
+from strata.llm.text import code_points, forget, runs, table_of, word_hashes
 
 PASSAGE_CHARS = 1000
 # The model is fitted on so many labelled documents at most, the first by a hash of their ids.
@@ -186,6 +186,7 @@ def score(docs: DataFrame, model: AttentionModel, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget()
         for batch in texts:
             yield pd.Series(np.concatenate([shared.value.predict(run) for run in runs(batch)] or [[]]))
 

@@ -5,13 +5,18 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from typing import TypeVar
 
 import numpy as np
 
+Kept = TypeVar("Kept")
+
 # Texts are looked at in runs of about this many characters, which bounds the
 # memory of a task: the arrays of one run take some 50 bytes a character.
 RUN_CHARS = 1 << 19
 
+POWERS = 1 << 12
+
 # Stands after every text of a run; no text can hold it.
 END = 0x110000
 
@@ -65,28 +70,44 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def word_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word between white space, and where the word begins.
 
-    The hash is a polynomial over the word's characters: with running sums of
-    ``c[i] * P**i``, a word's part divided by P**start does not depend on where
-    the word stands.
+    The hash is a polynomial over the word's characters, by their place in the word.
+    Places count anew after POWERS characters, which only words longer than that notice.
     """
-    word = white_space()[codes] == 0
-    edges = np.diff(np.concatenate([[False], word, [False]]).astype(np.int8))
-    first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    powers, inverses = _powers(1 << int(len(codes)).bit_length())
-    letters = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    places = np.flatnonzero(white_space()[codes] == 0)
+    begins = np.flatnonzero(np.append(True, np.diff(places) != 1)[:len(places)])
+    first = places[begins]
+    if not len(first):
+        return np.zeros(0, np.uint64), first
+    within = places - np.repeat(first, np.diff(np.append(begins, len(places))))
+    letters = (codes[places].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     letters ^= letters >> np.uint64(29)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(letters * powers[:len(codes)])])
-    hashes = mixed((sums[last] - sums[first]) * inverses[first])
-    return hashes, first
+    letters *= _powers()[within % POWERS]
+    return mixed(np.add.reduceat(letters, begins)), first
 
 
 @cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    base = 0xD1342543DE82EF95
-    out = []
-    for factor in (base, pow(base, -1, 1 << 64)):
-        steps = np.full(n, factor, np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+def _powers() -> np.ndarray:
+    steps = np.full(POWERS, 0xD1342543DE82EF95, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+_KEPT: dict[tuple, object] = {}
+
+
+def kept(key: tuple, load: Callable[[], Kept]) -> Kept:
+    """What ``load`` gave for ``key``, as long as this Python worker asks for nothing else.
+
+    Workers live on from task to task and from one operator to the next.  Tables and
+    caches of the operator before would only take up memory.
+    """
+    if key not in _KEPT:
+        forget()
+        _KEPT[key] = load()
+    return _KEPT[key]
+
+
+def forget() -> None:
+    """Free what other operators left in this Python worker."""
+    _KEPT.clear()
 
