@@ -1,15 +1,11 @@
-"""Merging new rows into a current-state table kept as plain Parquet.
+"""Merging new rows into a table that holds the newest row of each key.
 
-The table is laid out in ``key_bucket`` folders, a hash of the business key,
-so every version of a key always lands in the same folder.  A merge
-rewrites only the folders its batch touches:
+A merge rewrites only the folders that its batch touches (see ``buckets``):
 
 1. reduce the batch to one candidate per key (partial aggregation first);
 2. read the touched folders (the bucket filter prunes all others);
 3. keep the winner per key among stored rows and candidates;
-4. stage the result, then overwrite just those folders (dynamic overwrite).
-
-The bucket count is stored with the table and holds from then on.
+4. replace those folders.
 
 The winner rule is a total order, so merging the same batch twice, or
 replaying a batch after a failure, leaves the table unchanged.
@@ -20,113 +16,42 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from strata.operators.buckets import BUCKET_COLUMN, DEFAULT_BUCKETS, BucketedTable
 from strata.operators.latest import first_per_key
 from strata.session import new_scratch_dir, remove_scratch
 
-BUCKET_COLUMN = "key_bucket"
-DEFAULT_BUCKETS = 64
-# What ``<path>.log`` holds: the newest step counts.
-LOG = T.StructType([T.StructField("step", T.LongType()), T.StructField("buckets", T.IntegerType()),
-                    T.StructField("staged", T.StringType())])
-
 
-class CurrentStateTable:
+class CurrentStateTable(BucketedTable):
     """A key -> newest row table at ``path``, updated in place by merges."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  keys: Sequence[str], order: Callable[[], list[Column]],
                  buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
+        super().__init__(spark, path, schema, keys, buckets)
         self.order = order
-        self.buckets = buckets
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.schema.fieldNames())
-        return first_per_key(rows, self.keys, self.order())
-
-    def _note(self, step: int, staged: str | None) -> None:
-        """Add to the table's log: its bucket count, and a merge under way if any."""
-        self.spark.createDataFrame([(step, self.buckets, staged)], LOG).coalesce(1).write.mode(
-            "append").parquet(f"{self.path}.log")
-
-    def _open(self) -> int:
-        """Take up the stored bucket count and finish a merge that was cut off; the next log step."""
-        try:
-            log = self.spark.read.schema(LOG).parquet(f"{self.path}.log")
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return 0
-            raise
-        last = log.orderBy(F.desc("step")).first()
-        if last is None:
-            return 0
-        self.buckets = last["buckets"]
-        if last["staged"]:
-            self._write(self.spark.read.schema(self.schema).parquet(last["staged"]), "dynamic")
-            self._note(last["step"] + 1, None)
-        return last["step"] + 2
-
-    def _write(self, rows: DataFrame, mode_option: str) -> None:
-        (rows.withColumn(BUCKET_COLUMN, self._bucket()).hint("rebalance", BUCKET_COLUMN)
-         .write.mode("overwrite").option("partitionOverwriteMode", mode_option)
-         .partitionBy(BUCKET_COLUMN).parquet(self.path))
+        return first_per_key(rows.select(*self.schema.fieldNames()), self.keys, self.order())
 
     def create(self, rows: DataFrame) -> None:
         """Write the table in full from ``rows`` (newest row per key)."""
-        wanted = self.buckets
-        step = self._open()
-        self.buckets = wanted
-        self._write(self._winners(rows), "static")
-        self._note(step, None)
-
-    def exists(self) -> bool:
-        try:
-            self._stored()
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return False
-            raise
-        return True
-
-    def read(self, with_bucket: bool = False) -> DataFrame:
-        self._open()
-        return self._stored(with_bucket)
-
-    def _stored(self, with_bucket: bool = False) -> DataFrame:
-        schema = T.StructType(self.schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-        df = self.spark.read.schema(schema).parquet(self.path)
-        return df if with_bucket else df.select(*self.schema.fieldNames())
+        super().create(self._winners(rows))
 
     def merge(self, batch: DataFrame) -> None:
         """Merge ``batch`` (any rows, repeats and late rows included) into the table."""
-        step = self._open()
-        candidates = self._winners(batch).withColumn(BUCKET_COLUMN, self._bucket())
+        last = self.finish()
+        if not self.exists():
+            self.create(batch)
+            return
         # Candidates are staged once: they decide the touched folders and feed the merge.
         staging = new_scratch_dir(self.spark, "merge")
-        candidates.write.parquet(f"{staging}/candidates")
-        candidates = self.spark.read.schema(candidates.schema).parquet(f"{staging}/candidates")
-        touched = [r[0] for r in candidates.select(BUCKET_COLUMN).distinct().collect()]
-        if not self.exists():
-            self._write(candidates.drop(BUCKET_COLUMN), "static")
-            self._note(step, None)
-        elif touched:
-            stored = self._stored(with_bucket=True).filter(F.col(BUCKET_COLUMN).isin(touched))
-            merged = self._winners(stored.drop(BUCKET_COLUMN).unionByName(
-                candidates.drop(BUCKET_COLUMN)))
-            merged.write.parquet(f"{staging}/merged")
-            # Overwriting drops folders before the new ones are in place: if it is cut off,
-            # whoever opens the table next repeats it from the staged rows.
-            self._note(step, f"{staging}/merged")
-            self._write(self.spark.read.schema(self.schema).parquet(f"{staging}/merged"), "dynamic")
-            self._note(step + 1, None)
+        candidates = self._winners(batch).withColumn(BUCKET_COLUMN, self.bucket())
+        candidates.write.parquet(staging)
+        candidates = self.spark.read.schema(candidates.schema).parquet(staging)
+        touched = [row[0] for row in candidates.select(BUCKET_COLUMN).distinct().collect()]
+        if touched:
+            stored = self._rows(last, touched)
+            self._replace(last, touched, self._winners(stored.unionByName(candidates.drop(BUCKET_COLUMN))))
         remove_scratch(self.spark, staging)

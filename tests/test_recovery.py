@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.json import is_json
+from strata.operators.buckets import BucketedTable
 from strata.operators.latest import newest_first
 from strata.operators.merge import CurrentStateTable
 from strata.plans import ingest
@@ -51,21 +54,49 @@ def test_a_merge_with_another_bucket_count_keeps_every_key_once(spark, scratch):
     assert _table(spark, path, 64).read().count() == 400
 
 
-def test_a_merge_cut_off_while_overwriting_is_finished_by_the_next_reader(spark, scratch, monkeypatch):
+def test_readers_see_a_whole_table_while_a_merge_is_under_way_or_cut_off(spark, scratch, monkeypatch):
     path = f"{scratch}/state"
     _table(spark, path, 4).merge(_rows(spark, 0, 100, 1))
-    write = CurrentStateTable._write
+    write, seen = CurrentStateTable._write, []
 
-    def cut_off(self, rows, mode):
+    def cut_off(self, rows, target, mode):
+        if target != path:
+            return write(self, rows, target, mode)
         # What a crash leaves between dropping old folders and moving in the new ones.
-        write(self, rows.limit(0), "static")
+        write(self, rows.limit(0), target, "static")
+        seen.append(_table(spark, path, 4).read().filter("unix_seconds(fetched_at) = 2").count())
         raise OSError("cut off")
 
+    def files():
+        return sorted(str(file.relative_to(scratch)) for file in Path(scratch).rglob("*.parquet"))
+
     monkeypatch.setattr(CurrentStateTable, "_write", cut_off)
     with pytest.raises(OSError):
         _table(spark, path, 4).merge(_rows(spark, 0, 100, 2))
     monkeypatch.setattr(CurrentStateTable, "_write", write)
+    before = files()
+    assert seen == [100]
     assert _table(spark, path, 4).read().filter("unix_seconds(fetched_at) = 2").count() == 100
+    assert files() == before
+    _table(spark, path, 4).merge(_rows(spark, 100, 101, 3))
+    assert _table(spark, path, 4).read().count() == 101
+
+
+def test_the_log_of_a_merged_table_does_not_grow(spark, scratch):
+    table = _table(spark, f"{scratch}/state", 2)
+    for stamp in range(5):
+        table.merge(_rows(spark, stamp, stamp + 1, stamp))
+    assert len(list(Path(f"{scratch}/state.log").rglob("*.parquet"))) <= 2
+    assert table.read().count() == 5
+
+
+def test_folders_that_end_up_empty_lose_their_rows(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/plain", ROWS, ["id"], buckets=4)
+    table.create(_rows(spark, 0, 40, 1))
+    kept = table.read([0]).filter("id < 20")
+    expected = {r.id for r in table.read([2, 3]).collect()} | {r.id for r in kept.collect()}
+    table.replace([0, 1], kept)
+    assert {r.id for r in table.read().collect()} == expected
 
 
 def test_a_first_merge_without_rows_creates_the_table(spark, scratch):
