@@ -80,6 +80,23 @@ def hierarchy_levels(edges: DataFrame, group: str, parent: str, child: str,
                                      F.col("_s").alias(stage))
 
 
+def linked_groups(edges: DataFrame, group: str, nodes: list[str], groups: DataFrame) -> DataFrame:
+    """The given groups and all that are linked with them through a shared node, over any number of steps.
+
+    ``groups`` has the column ``group``.  Only groups found in the step before look for others,
+    so the work is that of the linked part, not of the whole graph.
+    """
+    ends = materialize(edges.select(group, F.explode(F.array(*nodes)).alias("_n")).filter("_n is not null").distinct())
+    found = frontier = materialize(groups.select(group).distinct())
+    while True:  # ends: every group is found once
+        shared = ends.join(frontier, group, "left_semi").select("_n").distinct()
+        frontier = materialize(ends.join(shared, "_n", "left_semi").select(group).distinct()
+                               .join(found, group, "left_anti"))
+        if frontier.isEmpty():
+            return found
+        found = materialize(found.unionByName(frontier))
+
+
 def maximal_paths(edges: DataFrame, group: str, parent: str, child: str) -> DataFrame:
     """Every maximal simple path from a root: (group, path array).
 

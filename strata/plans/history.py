@@ -90,19 +90,26 @@ def _changes(rows: DataFrame, keys: list[str], values: list[str], ts: str) -> Da
             .filter("_changed").drop("_changed"))
 
 
+def value_changes(per_stamp: DataFrame, keys: list[str], values: list[str], ts: str = "fetched_at") -> DataFrame:
+    """The rows at which the values of a key change; ``per_stamp`` has one row for each key and stamp.
+
+    Unchanged rows go within time slices of each key first, so the window over a whole key
+    sees its changes and one row a slice, however often the key was fetched.
+    """
+    sliced = per_stamp.withColumn("_slice", F.date_trunc(TIME_SLICE, ts))
+    return _changes(_changes(sliced, [*keys, "_slice"], values, ts), keys, values, ts).drop("_slice")
+
+
 def validity_intervals(history: DataFrame, keys: list[str], values: list[str],
                        ts: str = "fetched_at") -> DataFrame:
     """Runs of unchanged values per key: (keys, values, valid_from, valid_to, is_current).
 
     Each stamp keeps one row (smallest values, NULLs last); consecutive
     stamps with equal values (NULL equal to NULL) merge into one run; a run
-    is valid until the next run starts, the last one is current.  Unchanged
-    rows go within time slices of each key first, so the window over a whole key
-    sees its changes and one row a slice, however often the key was fetched.
+    is valid until the next run starts, the last one is current.
     """
     per_stamp = first_per_key(history, keys + [ts], ascending_nulls_last(values))
-    sliced = per_stamp.withColumn("_slice", F.date_trunc(TIME_SLICE, ts))
-    starts = _changes(_changes(sliced, [*keys, "_slice"], values, ts), keys, values, ts)
+    starts = value_changes(per_stamp, keys, values, ts)
     nxt = F.lead(ts).over(Window.partitionBy(*keys).orderBy(ts))
     return (starts.withColumn("valid_to", nxt)
             .select(*keys, *values, F.col(ts).alias("valid_from"), "valid_to",
