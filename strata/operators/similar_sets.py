@@ -1,8 +1,8 @@
 """Exact similarity join of sets: every pair whose overlap is a given share of its union.
 
 Two similar sets agree in so many items that, with the items of all sets in one order,
-the first few of each must meet.  Putting rare items first, only texts, carts or move sets
-that share something unusual are compared, and no similar pair is missed.
+the first few of each must meet.  Putting rare items first, only sets that share something
+unusual are compared, and no similar pair is missed.
 
 How many items must be looked at depends on both sizes.  The smaller set of a pair
 therefore stands under its first items in a size class of its own, and the larger one
@@ -24,17 +24,20 @@ CLASS_RATIO = 1.03
 SLACK = 1e-9
 
 
-def rare_first(members: DataFrame, set_id: str, item: str) -> DataFrame:
-    """``set_id``, ``items`` (rare ones first) and ``size``.
+def _shared_items(members: DataFrame, set_id: str, item: str, group: str) -> DataFrame:
+    """``set_id``, ``group``, ``size``, ``items`` and ``own``, for sets that share items with other groups.
 
-    ``members`` has one row for each item of each set, without repeats.
+    All items of all sets stand in one order: first those that one group has for itself, of which
+    a set's ``own`` number is enough, then the shared ``items``, rare ones first.
     """
-    rows = members.select(set_id, item)
-    counts = rows.groupBy(item).agg(F.count("*").alias("_n"))
+    shared = members.groupBy(item).agg(F.count("*").alias("_n"), F.min(group).alias("_a"), F.max(group).alias("_b"))
+    shared = materialize(shared.filter("_a != _b").select(item, "_n"))
     ordered = F.array_sort(F.collect_list(F.struct("_n", item)))
-    return (rows.join(counts, item).groupBy(set_id).agg(ordered.alias("_ordered"))
-            .select(set_id, F.transform("_ordered", lambda i: i[item]).alias("items"),
-                    F.size("_ordered").alias("size")))
+    found = members.join(shared, item).groupBy(set_id).agg(ordered.alias("_ordered"))
+    sizes = members.groupBy(set_id, group).agg(F.count("*").cast("int").alias("size"))
+    return found.join(sizes, set_id).select(
+        set_id, group, "size", F.transform("_ordered", lambda i: i[item]).alias("items"),
+        (F.col("size") - F.size("_ordered")).alias("own"))
 
 
 def _shared(a: Column, b: Column, similarity: float) -> Column:
@@ -47,17 +50,18 @@ def _listed(sets: DataFrame, similarity: float, columns: list[str]) -> tuple[Dat
     size_class = F.floor(F.log("size") / math.log(CLASS_RATIO))
     size = F.col("size")
 
-    def first(smallest: Column) -> Column:
-        return F.posexplode(F.slice("items", F.lit(1), (size - _shared(size, smallest, similarity) + 1).cast("int")))
+    def first(smallest: Column) -> list[Column]:
+        wanted = (size - _shared(size, smallest, similarity) + 1 - F.col("own")).cast("int")
+        return [F.col("own"), F.posexplode(F.slice("items", F.lit(1), F.greatest(wanted, F.lit(0)))).alias("_nth", "item")]
 
     columns = [*columns, "size"]
-    small = sets.select(*columns, size_class.alias("size_class"), first(size).alias("place", "item"))
+    small = sets.select(*columns, size_class.alias("size_class"), *first(size))
     lowest = F.floor(F.log(size * similarity * (1 - SLACK)) / math.log(CLASS_RATIO))
     classes = sets.select("*", F.explode(F.sequence(F.greatest(lowest, F.lit(0)), size_class)).alias("size_class"))
     smallest = F.greatest(F.floor(F.pow(F.lit(CLASS_RATIO), "size_class") * (1 - SLACK)),
                           F.ceil(size * similarity - SLACK))
-    large = classes.select(*columns, "size_class", first(F.least(smallest, size)).alias("place", "item"))
-    return small, large
+    large = classes.select(*columns, "size_class", *first(F.least(smallest, size)))
+    return tuple(rows.withColumn("place", F.col("own") + F.col("_nth")).drop("own", "_nth") for rows in (small, large))
 
 
 def _meet(small: DataFrame, large: DataFrame, set_id: str, similarity: float, apart: Column | None) -> DataFrame:
@@ -73,16 +77,19 @@ def _meet(small: DataFrame, large: DataFrame, set_id: str, similarity: float, ap
     return s.join(l, condition).select(F.col(f"s.{set_id}").alias("a"), F.col(f"l.{set_id}").alias("b"))
 
 
-def candidate_pairs(sets: DataFrame, set_id: str, similarity: float, known: str | None = None) -> DataFrame:
+def candidate_pairs(members: DataFrame, set_id: str, item: str, similarity: float,
+                    known: str | None = None) -> DataFrame:
     """Pairs (a, b) of sets that may be similar: all that are, and few others.
 
-    ``sets`` has the columns of ``rare_first``.  Sets with one value of ``known`` are already
-    known to belong together and are not paired.  The largest such group at an item is never
-    matched with itself, so the work does not grow with the square of its size.
+    ``members`` has one row for each item of each set, without repeats.  Sets with one value of the
+    column ``known`` are already known to belong together and are not paired.  The largest such group
+    at an item is never matched with itself, so the work does not grow with the square of its size.
     """
     if known is None:
-        small, large = _listed(sets, similarity, [set_id])
+        rows = members.select(set_id, item, F.col(set_id).alias("_group"))
+        small, large = _listed(_shared_items(rows, set_id, item, "_group"), similarity, [set_id])
         return _meet(small, large, set_id, similarity, None).distinct()
+    sets = materialize(_shared_items(members, set_id, item, known))
     small, large = _listed(sets, similarity, [set_id, known])
     place = ["item", "size_class"]
     groups = (small.select(*place, known).unionByName(large.select(*place, known))
@@ -104,19 +111,20 @@ def similar_pairs(members: DataFrame, set_id: str, item: str, similarity: float)
     ``similarity``.  Equal sets are compared with others once and paired at the end, so that only the
     result grows with their number.  Sets without items are in no pair.
     """
-    members = members.select(set_id, item).dropna().distinct()
-    sets = materialize(rare_first(members, set_id, item).withColumn("_print", F.sha2(F.to_json(F.array_sort("items")), 256)))
+    sets = members.select(set_id, item).dropna().groupBy(set_id).agg(F.array_sort(F.collect_set(item)).alias("items"))
+    sets = materialize(sets.select(set_id, "items", F.sha2(F.to_json("items"), 256).alias("_print")))
     # One set stands for all that are equal to it.
-    first = materialize(sets.groupBy("_print").agg(F.min_by(F.struct(set_id, "items", "size"), set_id).alias("_first"))
+    first = materialize(sets.groupBy("_print").agg(F.min_by(F.struct(set_id, "items"), set_id).alias("_first"))
                         .select("_print", "_first.*"))
     left = first.select(F.col(set_id).alias("a"), F.col("items").alias("_left"))
     right = first.select(F.col(set_id).alias("b"), F.col("items").alias("_right"))
     shared = F.size(F.array_intersect("_left", "_right")).cast("long")
     union = F.size("_left") + F.size("_right") - F.col("n_shared")
-    found = (candidate_pairs(first, set_id, similarity).join(left, "a").join(right, "b")
+    rows = first.select(set_id, F.explode("items").alias("item"))
+    found = (candidate_pairs(rows, set_id, "item", similarity).join(left, "a").join(right, "b")
              .withColumn("n_shared", shared).withColumn("similarity", F.col("n_shared") / union)
              .filter(F.col("similarity") >= similarity).select("a", "b", "n_shared", "similarity"))
-    equal = first.select(F.col(set_id).alias("a"), F.col(set_id).alias("b"), F.col("size").cast("long").alias("n_shared"),
+    equal = first.select(F.col(set_id).alias("a"), F.col(set_id).alias("b"), F.size("items").cast("long").alias("n_shared"),
                          F.lit(1.0).alias("similarity"))
     own = first.select("_print", F.col(set_id).alias("_first")).join(sets.select("_print", set_id), "_print")
     pairs = (found.unionByName(equal)

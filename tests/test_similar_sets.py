@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from strata.operators.similar_sets import candidate_pairs, rare_first, similar_pairs
+from strata.operators.similar_sets import candidate_pairs, similar_pairs
 
 SCHEMA = "owner long, item string, size int"
 
@@ -42,8 +42,8 @@ def test_pairs_equal_those_of_all_comparisons(spark, threshold):
 def test_pairs_within_known_groups_are_left_out_and_no_other(spark):
     sets = varied_sets(random.Random(5))
     members = spark.createDataFrame([(i, str(x), 0) for i, items in sets.items() for x in items], SCHEMA)
-    grouped = rare_first(members, "owner", "item").selectExpr("*", "owner % 3 as team")
-    found = {(min(r), max(r)) for r in candidate_pairs(grouped, "owner", 0.8, known="team").collect()}
+    grouped = members.selectExpr("*", "owner % 3 as team")
+    found = {(min(r), max(r)) for r in candidate_pairs(grouped, "owner", "item", 0.8, known="team").collect()}
     assert all(a % 3 != b % 3 for a, b in found)
     assert found >= {(a, b) for a in sets for b in sets
                      if a < b and a % 3 != b % 3 and similarity(sets[a], sets[b]) >= 0.8}
@@ -52,5 +52,4 @@ def test_pairs_within_known_groups_are_left_out_and_no_other(spark):
 def test_edited_copies_of_one_set_are_not_paired_with_each_other(spark):
     # Every copy replaces a fifth of the items by its own, so none is similar to another.
     rows = [(i, f"{i}-{x}" if (x * 7 + i) % 5 == 0 else str(x), 0) for i in range(300) for x in range(100)]
-    sets = rare_first(spark.createDataFrame(rows, SCHEMA), "owner", "item")
-    assert candidate_pairs(sets, "owner", 0.8).count() == 0
+    assert candidate_pairs(spark.createDataFrame(rows, SCHEMA), "owner", "item", 0.8).count() == 0
