@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.text import RUN_CHARS, code_points, forget, mixed, runs, word_hashes
-from strata.operators.similar_sets import candidate_pairs, rare_first
+from strata.operators.similar_sets import candidate_pairs
 from strata.session import new_scratch_dir, shared_dir
 
 SHINGLE_WORDS = 5
@@ -175,16 +175,18 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, weighted: bo
 
 
 def _elements(texts: DataFrame, weighted: bool) -> DataFrame:
-    """``node`` and ``element``, a row for each element of each text's set."""
+    """``node``, ``class`` and ``element``, a row for each element of each text's set."""
     def list_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             first = 0
             for run in runs(batch["text"]):
                 text, items = elements(run, weighted)
-                yield pd.DataFrame({"node": batch["node"].to_numpy()[first + text], "element": items.view(np.int64)})
+                yield pd.DataFrame({"node": batch["node"].to_numpy()[first + text],
+                                    "class": batch["class"].to_numpy()[first + text],
+                                    "element": items.view(np.int64)})
                 first += len(run)
 
-    return texts.select("node", "text").mapInPandas(list_elements, "node long, element long")
+    return texts.select("node", "class", "text").mapInPandas(list_elements, "node long, class long, element long")
 
 
 def _open_keys(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -220,8 +222,8 @@ def _classes(members: DataFrame, texts: DataFrame, similarity: float, weighted:
         members = _open_keys(members, classes)
     rest = _written(members.select("node", "class").distinct())
     alone = texts.join(rest, "node", "left_semi").dropDuplicates(["node"])
-    sets = rare_first(_elements(alone, weighted), "node", "element")
-    pairs = _written(candidate_pairs(_written(sets.join(rest, "node")), "node", similarity, known="class"))
+    items = _elements(alone.join(rest, "node"), weighted)
+    pairs = _written(candidate_pairs(_written(items), "node", "element", similarity, known="class"))
     found = _similar(pairs.select(F.col("a").alias("node"), F.col("b").alias("hub")), texts, similarity, weighted)
     return _written(components(classes.select("node", F.col("class").alias("hub")).unionByName(found)))
 
