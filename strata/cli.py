@@ -15,12 +15,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from strata.plans import (audits, chains, changes, comparisons, gold, history, ingest, profile_history, refresh, reports, silver,
-                          validation, worklists)
+from strata.plans import (audits, chains, changes, comparisons, documents, gold, history, ingest, profile_history,
+                          refresh, reports, silver, validation, worklists)
 from strata.streaming import jobs as streaming
 
-_MODULES = [silver, gold, reports, comparisons, profile_history, history, changes, worklists, ingest, refresh, audits, validation, chains,
-            streaming]
+_MODULES = [silver, gold, reports, comparisons, documents, history, profile_history, changes, worklists, ingest,
+            refresh, audits, validation, chains, streaming]
 
 
 def entry_points() -> dict:

@@ -26,6 +26,18 @@ def parse_variant(body: Column | str) -> Column:
                   F.try_variant_get(pair, "$[0]", "variant"))
 
 
+def nesting(body: Column | str) -> Column:
+    """How deep objects and arrays of a text lie in each other; 0 unless all that open also close."""
+    body = body if isinstance(body, Column) else F.col(body)
+    marks = F.regexp_replace(F.regexp_replace(body, r'"(?:[^"\\]|\\.)*+"', ""), r"[^\[\]{}]+", "")
+    depths = F.aggregate(
+        F.split(marks, ""), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda d, mark: F.struct(
+            (d["now"] + F.when(mark.isin("[", "{"), 1).when(mark.isin("]", "}"), -1).otherwise(0)).alias("now"),
+            F.greatest(d["most"], d["now"] + F.when(mark.isin("[", "{"), 1).otherwise(0)).alias("most")))
+    return F.when(depths["now"] == 0, depths["most"]).otherwise(0)
+
+
 def is_json(body: Column | str) -> Column:
     """True when the text is one JSON value; false for NULL or broken text."""
     return parse_variant(body).isNotNull()

@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.json import document, parse_variant
+from strata.functions.json import document, nesting, parse_variant
 from strata.functions.time import utc_timestamp
 from strata.functions.urls import id_from_url
 from strata.operators.latest import (descending_nulls_last, latest_per_key, newest_first,
@@ -55,6 +55,8 @@ RELATION_WEIGHTS = {
     "doc.damage_relations.half_damage_to": 0.5,
     "doc.damage_relations.no_damage_to": 0.0,
 }
+# Spark's JSON parser gives up beyond this many levels of objects and arrays.
+MAX_NESTING = 990
 # Row written for a type with no outgoing relations, so it is not fetched again.
 NO_RELATIONS = ("none", 1.0)
 
@@ -150,6 +152,7 @@ def _resolve_documents(load: Load, work: DataFrame, url_col: str, schema,
     order = ordering_struct(newest_first("fetched_at") + descending_nulls_last(["response_id"]))
     outcome = (F.when(F.col("status_code").isNull() | (F.col("status_code") != STATUS_OK),
                       F.lit("status"))
+               .when(F.col("_variant").isNull() & (nesting("body") > MAX_NESTING), F.lit("too_deep"))
                .when(F.col("_variant").isNull(), F.lit("unparsable"))
                .when(F.col("doc").isNull(), F.lit("not_object")))
     per_url = responses.groupBy("request_url").agg(

@@ -21,8 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Documents that repeat a key are valid JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -60,6 +60,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.landed = landed.rstrip("/") if landed else None
+        # Documents that repeat a key are valid JSON; the last value counts, whatever the session says.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     @classmethod
     def scratch(cls, spark: SparkSession, landed: str) -> "Warehouse":

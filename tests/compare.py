@@ -22,6 +22,8 @@ def normalize(value):
         return None if math.isnan(value) else round(value, 9)
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(normalize(v) for v in value)
     return value

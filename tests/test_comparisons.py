@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.skyline import unbeaten
 from strata.plans.comparisons import pick_team
+from strata.plans.documents import fields_by_day
 from strata.plans.gold import Gold
 from strata.plans.profile_history import profile_history
 from strata.sources.warehouse import Warehouse
@@ -53,6 +55,20 @@ def test_team_equals_a_plain_greedy_choice(spark, dataset):
     assert [tuple(r) for r in found] == expected
 
 
+def test_fields_by_day_equal_a_plain_walk(spark):
+    # Documents made up for the test: odd types, repeated names, and texts that are no objects.
+    texts = ['{"a":1,"b":[{"c":null},{"c":"x"},2.5],"a":true}', '{"a":{"\\u0061":[]},"":[[1],["y"]]}', "[1]", "{", None,
+             '{"a":NaN}', '{"a":1} x', "{}"]
+    days = [dt.datetime(2024, 5, 1 + i % 2, 23, 59, tzinfo=dt.timezone.utc) for i in range(len(texts))]
+    rows = spark.createDataFrame([*zip(days, texts), (days[0], texts[0])], "fetched_at timestamp, raw_json string")
+    found = {(r.fetched_date.day, tuple(r.path), r.json_type): r.n_documents for r in fields_by_day(rows).collect()}
+    assert found == {
+        (1, (), "object"): 2, (1, ("a",), "boolean"): 2, (1, ("b",), "array"): 2, (1, ("b", "[]"), "object"): 2,
+        (1, ("b", "[]"), "number"): 2, (1, ("b", "[]", "c"), "null"): 2, (1, ("b", "[]", "c"), "string"): 2,
+        (2, (), "object"): 2, (2, ("a",), "object"): 1, (2, ("a", "a"), "array"): 1, (2, ("",), "array"): 1,
+        (2, ("", "[]"), "array"): 1, (2, ("", "[]", "[]"), "number"): 1, (2, ("", "[]", "[]"), "string"): 1}
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 def test_profile_versions_give_the_profile_of_any_moment(spark, dataset):
     data_dir = f"{data_root()}/{dataset}"

@@ -116,10 +116,12 @@ def test_streams_read_a_table_of_many_files(spark, scratch):
     assert spark.table("many_files").count() == rows.count()
 
 
-def test_only_one_complete_json_value_counts(spark):
+def test_only_one_complete_json_value_counts(spark, scratch):
     # Bodies made up for the test.
     bodies = {'{"id":1}': True, '{"id":1} junk': False, "[]": True, "1,2": False, "": False,
-              '{"id":1': False, ' {"a":"x"} ': True, '"a","b"': False, "null": True}
+              '{"id":1': False, ' {"a":"x"} ': True, '"a","b"': False, "null": True,
+              '{"id":1,"id":2}': True}
+    Warehouse.read_only(spark, scratch)
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", is_json("body").alias("ok"))
     assert {r.body: r.ok for r in rows.collect()} == bodies
 
