@@ -17,9 +17,12 @@ from pyspark.sql import types as T
 
 from strata.functions.json import document, parse_variant
 from strata.operators.latest import ascending_nulls_last, first_per_key
+from strata.operators.nested import tree_to_edges
+from strata.operators.similar_text import within_edits
 from strata.plans import shred
+from strata.plans.ingest import species_ids_by_name
 from strata.sources import schemas
-from strata.sources.responses import failure_reason
+from strata.sources.responses import failure_reason, newest_per_url, usable
 from strata.sources.warehouse import Warehouse, new_run_id
 
 # Histories audited for repeated rows.
@@ -117,6 +120,22 @@ def repair(wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, added)
 
 
+def name_suggestions(wh: Warehouse, edits: int = 2) -> DataFrame:
+    """Species whose names nearly equal those of landed chain nodes that match no species.
+
+    An edge whose node has no species gets a NULL end.  Returns ``chain_name``, ``species_name``,
+    ``creature_id`` and ``distance`` (edits between the names, at most ``edits``).
+    """
+    chains = newest_per_url(usable(wh.history("api_responses"), schemas.CHAIN_DOC_VARIANT, "evolution-chain"))
+    links = tree_to_edges(chains.select("request_url", F.col("doc.chain").alias("root")), "request_url", "root",
+                          "$.evolves_to", "$.species.name", {})
+    names = links.select(F.explode(F.array("parent_name", "child_name")).alias("chain_name")).distinct()
+    species = species_ids_by_name(wh.history("creature_species"))
+    unknown = names.join(species, F.col("chain_name") == F.col("species_name"), "left_anti")
+    return within_edits(unknown, species, "chain_name", "species_name", edits).join(species, "species_name").select(
+        "chain_name", "species_name", "creature_id", "distance")
+
+
 # ------------------------------------------------------------- entry points
 
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +181,8 @@ def backfill_moves_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_partial_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore child rows of fetches whose load stopped half-way; rows added per table and fetch."""
     return repair(Warehouse.scratch(spark, data_dir))
+
+
+def suggested_species_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every name in a landed evolution chain that matches no species, the species it may stand for."""
+    return name_suggestions(Warehouse.read_only(spark, data_dir))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.as_of import join_as_of
 from strata.operators.latest import ascending_nulls_last, first_per_key
 from strata.plans.gold import PROFILE_DETAIL_COLUMNS, TYPE_SLOTS
 from strata.plans.history import value_changes
@@ -91,3 +92,11 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each creature's profile, with the time in which it held."""
     wh = Warehouse.read_only(spark, data_dir)
     return profile_versions(*[wh.history(SILVER[name].history) for name in ("species", "details", "stats", "types")])
+
+
+def stats_at_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored detail fetch with the base stat total in force at that moment, to compare them in time."""
+    wh = Warehouse.read_only(spark, data_dir)
+    totals = _running_total(wh.history("creature_stats"))
+    fetches = wh.history("creature_details").select(*PROFILE_DETAIL_COLUMNS, AT)
+    return join_as_of(fetches, totals, [ID], AT, "total").select(*fetches.columns, "total.bst")
