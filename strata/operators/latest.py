@@ -71,6 +71,21 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
                         for c in df.columns])
 
 
+def smallest_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                     first: Sequence[Column] = ()) -> DataFrame:
+    """One row per key: the first by the terms ``first``, then by ``columns`` ascending, NULLs last.
+
+    The struct that decides also holds the row, so long columns are shuffled once.
+    """
+    keys = list(keys)
+    terms = [term.alias(f"_order_{i}") for i, term in enumerate(first)]
+    for name in columns:
+        terms += [F.col(name).isNull().alias(f"_null_{name}"), F.col(name)]
+    rest = [F.col(c) for c in df.columns if c not in keys and c not in columns]
+    return df.groupBy(*keys).agg(F.min(F.struct(*terms, *rest)).alias("_row")).select(
+        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "fetched_at",
                    tiebreak: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct key (NULL keys form one group), columns unchanged.
@@ -84,13 +99,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "fetched_at",
     if not others:
         # Only the timestamp varies within a key: a plain max, hash-aggregated.
         return df.groupBy(*keys).agg(F.max(ts).alias(ts)).select(*df.columns)
-    # The struct that decides also holds the row, so long columns are shuffled once.
-    flags = [(F.col(c).isNull().alias(f"_null_{c}"), F.col(c)) for c in tiebreak]
-    rest = [F.col(c) for c in [ts, *others] if c not in tiebreak]
-    first = [t.alias(f"_order_{i}") for i, t in enumerate(newest_first(ts))]
-    row = F.min(F.struct(*first, *[t for pair in flags for t in pair], *rest)).alias("_row")
-    return df.groupBy(*keys).agg(row).select(
-        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
+    return smallest_per_key(df, keys, tiebreak, newest_first(ts))
 
 
 def latest_as_of(df: DataFrame, keys: Sequence[str], as_of, ts: str = "fetched_at",

@@ -15,25 +15,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from strata.operators.buckets import BUCKET_COLUMN, DEFAULT_BUCKETS, BucketedTable
-from strata.operators.latest import first_per_key
 from strata.session import new_scratch_dir, remove_scratch
 
 
 class CurrentStateTable(BucketedTable):
-    """A key -> newest row table at ``path``, updated in place by merges."""
+    """A key -> newest row table at ``path``, updated in place by merges.
+
+    ``newest`` reduces rows to one for each key.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: Sequence[str], order: Callable[[], list[Column]],
+                 keys: Sequence[str], newest: Callable[[DataFrame], DataFrame],
                  buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, path, schema, keys, buckets)
-        self.order = order
+        self.newest = newest
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows.select(*self.schema.fieldNames()), self.keys, self.order())
+        return self.newest(rows.select(*self.schema.fieldNames()))
 
     def create(self, rows: DataFrame) -> None:
         """Write the table in full from ``rows`` (newest row per key)."""

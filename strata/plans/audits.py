@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.json import document, parse_variant
-from strata.operators.latest import ascending_nulls_last, first_per_key
+from strata.operators.latest import smallest_per_key
 from strata.operators.nested import tree_to_edges
 from strata.operators.similar_text import within_edits
 from strata.plans import shred
@@ -107,8 +107,8 @@ def repair(wh: Warehouse) -> DataFrame:
     fetched_at, n_rows) of what was appended; a second run finds nothing.
     """
     fetch = ["creature_id", "fetched_at"]
-    details = first_per_key(wh.history("creature_details"), fetch, ascending_nulls_last(
-        ["height", "weight", "base_experience", "raw_json"]))
+    details = smallest_per_key(wh.history("creature_details"), fetch,
+                               ["height", "weight", "base_experience", "raw_json"])
     run, added = new_run_id(), []
     for table in CHILD_ARRAYS:
         stored = wh.history(table).select(*[F.col(c).alias(f"_{c}") for c in fetch]).distinct()

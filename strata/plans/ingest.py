@@ -91,7 +91,9 @@ class Load:
         """
         if self.batch_size is None:
             return work
-        ready = (self.responses().filter(F.col("status_code") == STATUS_OK)
+        # Only bodies of the work list are parsed.
+        urls = work.select(F.col(url_col).alias("request_url")).distinct()
+        ready = (self.responses().filter(F.col("status_code") == STATUS_OK).join(urls, "request_url", "left_semi")
                  .withColumn("_doc", document(parse_variant("body"), schemas.OBJECT_PROBE))
                  .filter(F.col("_doc").isNotNull())
                  .select(F.col("request_url").alias("_ready_url")).distinct())
@@ -178,7 +180,7 @@ def _resolve_documents(load: Load, work: DataFrame, url_col: str, schema,
 def load_catalog(load: Load) -> DataFrame:
     """Append every listed entity of every usable listing page (not incremental)."""
     pages = newest_per_url(usable(load.responses(), schemas.LISTING_PAGE, "creature-list",
-                                  require_object=False))
+                                  require_object=False).drop("body"))
     entries = pages.select(F.explode("doc.results").alias("r")).select(
         id_from_url(F.col("r.url")).alias("id"), F.col("r.name").alias("name"),
         F.col("r.url").alias("url"))

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from strata.operators.latest import ascending_nulls_last, newest_first
 from strata.operators.merge import DEFAULT_BUCKETS, CurrentStateTable
-from strata.plans.silver import SILVER
+from strata.plans.silver import SILVER, current_state
 from strata.sources.warehouse import Warehouse
 
 
@@ -20,9 +19,8 @@ def current_state_table(wh: Warehouse, name: str,
                         buckets: int = DEFAULT_BUCKETS) -> CurrentStateTable:
     """The merge-maintained silver table ``name`` of a warehouse."""
     spec = SILVER[name]
-    return CurrentStateTable(
-        wh.spark, wh.path("silver_merged", name), spec.schema, spec.keys,
-        lambda: newest_first("fetched_at") + ascending_nulls_last(spec.tiebreak), buckets)
+    return CurrentStateTable(wh.spark, wh.path("silver_merged", name), spec.schema, spec.keys,
+                             lambda rows: current_state(rows, name), buckets)
 
 
 def history_since(wh: Warehouse, name: str, since) -> DataFrame:

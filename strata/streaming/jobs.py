@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.time import utc_hour
-from strata.operators.latest import descending_nulls_last
 from strata.operators.merge import CurrentStateTable
 from strata.plans import shred
 from strata.plans.upserts import current_state_table
@@ -40,6 +39,7 @@ DOCUMENTS = T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("creature_id", T.LongType()),
     T.StructField("body", T.StringType()), T.StructField("doc", schemas.CREATURE_DOC),
     T.StructField("fetched_at", T.TimestampType())])
+COUNT_KEYS = ["resource", "status_code", "window_start"]
 COUNTS = T.StructType([
     T.StructField("resource", T.StringType()), T.StructField("status_code", T.IntegerType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("n", T.LongType())])
@@ -150,8 +150,7 @@ def response_counts(source: DataFrame) -> DataFrame:
 def counts_table(wh: Warehouse) -> CurrentStateTable:
     """Current counts per key; a key's newest count is its greatest one."""
     return CurrentStateTable(wh.spark, wh.path("stream", "response_counts"), COUNTS,
-                             ["resource", "status_code", "window_start"],
-                             lambda: descending_nulls_last(["n"]), buckets=8)
+                             COUNT_KEYS, lambda rows: rows.groupBy(*COUNT_KEYS).agg(F.max("n").alias("n")), buckets=8)
 
 
 def start_response_counts(wh: Warehouse, source: DataFrame, checkpoint: str,

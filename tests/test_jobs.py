@@ -138,11 +138,14 @@ def test_time_travel_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(fetched_at), LessThanOrEqual(fetched_at" in plan
 
 
-def test_silver_table_is_partitioned_by_utc_day(spark):
-    out = silver.silver_relations(spark, _dir("odd"))
-    assert out.count() > 0
-    stamped = silver.silver_types(spark, _dir("odd"))
-    assert stamped.columns == schemas.TYPES.fieldNames()
+def test_silver_tables_lie_in_folders_of_their_utc_day(spark):
+    wh = Warehouse.scratch(spark, _dir("odd"))
+    rows = silver.write_silver(wh, "types")
+    folders = {path.split("fetched_date=")[1].split("/")[0] for path in rows.inputFiles()}
+    stored = spark.read.parquet(wh.path("silver", "types"))
+    days = stored.select("fetched_date", F.expr("date(fetched_at)").alias("day")).distinct().collect()
+    assert folders == {str(r.day) for r in days}
+    assert all(r.fetched_date == r.day for r in days)
 
 
 def test_daily_refresh_writes_every_layer(spark):

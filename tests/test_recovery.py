@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from strata.functions.json import is_json
 from strata.operators.buckets import BucketedTable
-from strata.operators.latest import newest_first
+from strata.operators.latest import latest_per_key
 from strata.operators.merge import CurrentStateTable
 from strata.plans import ingest
 from strata.plans.gold import dense_chart, write_gold
@@ -37,7 +37,7 @@ def test_repeating_a_load_under_its_run_id_keeps_every_history(spark, scratch):
 
 
 def _table(spark, path, buckets):
-    return CurrentStateTable(spark, path, ROWS, ["id"], lambda: newest_first("fetched_at"), buckets)
+    return CurrentStateTable(spark, path, ROWS, ["id"], lambda rows: latest_per_key(rows, ["id"]), buckets)
 
 
 def _rows(spark, first, last, stamp):
