@@ -221,6 +221,26 @@ def test_license_notices_in_headers_and_wrapped_over_lines_are_found(spark):
                                     *[["GPL-3.0-or-later"]] * 3, ["Apache-2.0"]]))
 
 
+def test_license_expressions_and_other_families_are_found(spark):
+    free = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as "
+            "published by the Free Software Foundation; either version {} of the License, or (at your option) any later "
+            "version.")
+    texts = {
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause": ["Apache-2.0", "BSD-3-Clause", "MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0\nx": ["GPL-2.0-or-later"],
+        textwrap.fill(free.format("program", "General Public", 2), 72): ["GPL-2.0-or-later"],
+        textwrap.fill(free.format("library", "Lesser General Public", "2.1"), 72): ["LGPL-2.1-or-later"],
+        textwrap.fill(free.format("program", "Affero General Public", 3), 72): ["AGPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "SPDX-License-Identifier: no such licence": [],
+        "a text about the MIT OR Apache-2.0": [],
+    }
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(_docs(spark, list(texts))).collect()}
+    assert found == dict(enumerate(texts.values()))
+    own = licenses.LicenseTable({"house": "house rules apply"}, (("House", ("house",)),))
+    assert licenses.scan_licenses(_docs(spark, ["House rules apply!"]), table=own).first().licenses == ["House"]
+
+
 # Made up for the tests: syllables of two invented languages.
 LANGUAGES = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ein", "ver"]}
 
