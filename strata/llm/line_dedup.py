@@ -106,8 +106,11 @@ def drop_boilerplate(docs: DataFrame, host_column: str = "source", text_column:
     frames = _written(boilerplate(pages, max_ratio, min_pages)
                       .groupBy(F.col("host").alias(host)).agg(F.collect_list("line").alias(lines)))
 
-    text = docs[text_column]
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(lines, F.xxhash64(line))), "\n")
-    cleaned = F.when(F.col(lines).isNull(), text).otherwise(kept)
     joined = docs.join(frames, docs[host_column].eqNullSafe(frames[host]), "left")
-    return joined.select(*[cleaned.alias(c) if c == text_column else docs[c] for c in docs.columns])
+    # A host can have many frame lines, a page holds few of them: only those are looked for line by line.
+    own = unused(docs, "own_frame_lines")
+    split = F.split(text_column, "\n")
+    joined = joined.withColumn(own, F.array_intersect(F.transform(split, lambda line: F.xxhash64(line)), F.col(lines)))
+    kept = F.array_join(F.filter(split, lambda line: ~F.array_contains(own, F.xxhash64(line))), "\n")
+    cleaned = F.when(F.size(own) > 0, kept).otherwise(F.col(text_column))
+    return joined.select(*[cleaned.alias(c) if c == text_column else c for c in docs.columns])
