@@ -67,11 +67,11 @@ class WordTokenizer:
     in a row.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, cached: tuple[int, int, int] = CACHED):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
-        self._words, self._stems, self._tails = (Recent(n) for n in CACHED)
+        self._words, self._stems, self._tails = (Recent(n) for n in cached)
 
     def rest(self) -> None:
         """Give back memory between tasks."""
@@ -120,19 +120,20 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str = "doc_id",
-             text_column: str = "text") -> DataFrame:
+             text_column: str = "text", cached: tuple[int, int, int] = CACHED) -> DataFrame:
     """Token ids of every whole text, each closed by ``end_id``, numbered by partition.
 
     Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers),
     ``tokens``, ``part`` and ``place`` (tokens before it in its partition).  A
     null text counts as empty and yields ``end_id`` alone.  Repeated rows each
-    get their own ids.
+    get their own ids.  ``cached`` says how much each worker remembers: less takes
+    less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = pack_ids([end_id])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = kept(("words", hash(shared.value)), lambda: WordTokenizer(shared.value))
+        tokenizer = kept(("words", hash(shared.value), cached), lambda: WordTokenizer(shared.value, cached))
         part, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             first = 0

@@ -161,6 +161,7 @@ def train(docs: DataFrame, labels: DataFrame, text_column: str = "text",
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         for batch in batches:
             at = 0
             for run in runs(batch["text"]):
