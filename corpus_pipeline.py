@@ -16,6 +16,10 @@ from strata.llm import language_id, line_dedup, near_dedup, packing, quality, qu
 from strata.llm.columns import unused
 from strata.session import new_scratch_dir
 
+# Words, stems and tails that a worker remembers while packing: few, since the workers
+# of all stages share the executors' memory with what Spark holds from earlier ones.
+CACHED_WORDS = (30_000, 100_000, 5_000)
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model scores 0.5 or more; null and empty texts go."""
@@ -65,7 +69,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of one length, as pieces of documents with their ids."""
     tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER).decode()
-    return packing.pack(packing.tokenize(docs, tokenizer, queries.END_ID))
+    return packing.pack(packing.tokenize(docs, tokenizer, queries.END_ID, cached=CACHED_WORDS))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
