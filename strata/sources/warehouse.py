@@ -5,6 +5,7 @@ table folder per table:
 
 * ``bronze/<table>/batch=<id>/`` -- append-only histories, one folder per batch;
 * ``silver/``, ``gold/`` -- current state and models, replaced in full;
+* ``bronze_retracted/`` -- periods of faulty loads that the histories leave out;
 * ``silver_merged/`` -- current state kept up to date by merges;
 * ``replay/``, ``quarantine/``, ``reports/`` -- backfills, failed responses, reports;
 * ``runs/<run id>/`` -- what one load landed (parsed documents, skipped URLs);
@@ -37,6 +38,9 @@ PARTITION_COLUMN = "fetched_date"
 # Folder level of a bronze history holding one appended batch.
 BATCH_COLUMN = "batch"
 
+# A period whose rows no longer count.
+RETRACTED = T.StructType([T.StructField("since", T.TimestampType()), T.StructField("until", T.TimestampType())])
+
 
 def with_fetched_date(df: DataFrame, ts: str = "fetched_at") -> DataFrame:
     """Add the UTC day of ``ts`` as the partition column."""
@@ -127,8 +131,16 @@ class Warehouse:
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
+        for begin, end in self._retracted(name):
+            stamp = F.col("fetched_at")
+            out = out.filter(stamp.isNull() | (stamp < F.lit(begin)) | (stamp >= F.lit(end)))
         return out
 
+    def _retracted(self, name: str) -> list[tuple]:
+        """The periods taken out of a history: a few rows, one for each call of ``retract``."""
+        periods = self._read(self.path("bronze_retracted", name), RETRACTED) if self.root else None
+        return [] if periods is None else [tuple(row) for row in periods.distinct().collect()]
+
     def table(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
         """A silver or gold table written by ``replace``."""
         df = self._read(self.path(layer, name), schema)
@@ -156,6 +168,16 @@ class Warehouse:
         else:
             df.write.mode("overwrite").parquet(target)
 
+    def retract(self, name: str, since, until) -> None:
+        """Take the rows stamped from ``since`` up to, but not at, ``until`` out of a history.
+
+        Only the period is noted: no stored file changes, landed ones included, and every later read
+        leaves its rows out.  Documents that are loaded again need a stamp outside the period.
+        """
+        period = self.spark.range(1).select(utc_timestamp(since).alias("since"), utc_timestamp(until).alias("until"))
+        if tuple(period.first()) not in self._retracted(name):
+            period.write.mode("append").parquet(self.path("bronze_retracted", name))
+
     def read_batch(self, name: str, batch_id: str) -> DataFrame:
         """The rows one append wrote to a bronze history, as stored."""
         schema = schemas.HISTORY[name]
