@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 
 # Most words, stems and punctuation tails that a worker remembers, twice over.
-CACHED = (100_000, 450_000, 10_000)
+CACHED = (250_000, 300_000, 10_000)
 # Punctuation that the tokenizer always cuts from letters before it.
 TAIL = ".,;:!?|#$%&*)]}\""
 
@@ -108,6 +108,9 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
+        if is_latin(text):
+            # Lower case depends on no other letter here, so that more words are known ones.
+            text = text.lower()
         words = text.replace("\n", " ").split(" ")
         found = list(map(self._words.get, words))
         if None in found:
@@ -115,8 +118,20 @@ class WordTokenizer:
         return b"".join(found)
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are of Latin-1."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+PACK = [struct.Struct(f"<{n}I").pack for n in range(33)]
+
+
 def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return PACK[len(ids)](*ids) if len(ids) < len(PACK) else struct.pack(f"<{len(ids)}I", *ids)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str = "doc_id",
