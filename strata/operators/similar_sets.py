@@ -7,11 +7,15 @@ unusual are compared, and no similar pair is missed.
 How many items must be looked at depends on both sizes.  The smaller set of a pair
 therefore stands under its first items in a size class of its own, and the larger one
 is looked up in each size class that it can be similar to.
+
+Where many sets share even their rare items, most of those that meet are still not similar.
+Each set therefore carries a sketch of its items, which tells most of them apart on the spot.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +24,10 @@ from strata.operators.graph import materialize
 
 # Sizes in one class differ by less than this factor.
 CLASS_RATIO = 1.03
+# The same for sets with sketches: comparing these costs less than listing sets in many classes.
+SKETCHED_CLASS_RATIO = 1.25
+# Bits of a sketch, in words of 64.
+SKETCH_WORDS = 4
 # Keeps rounding from asking for one shared item too many.
 SLACK = 1e-9
 
@@ -45,9 +53,29 @@ def _shared(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil(similarity / (1 + similarity) * (a + b) - SLACK)
 
 
-def _listed(sets: DataFrame, similarity: float, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def _sketch(items: str) -> list[Column]:
+    """Words with one bit set for each item; different items may have the same bit."""
+    bits = F.transform(items, lambda i: F.pmod(F.xxhash64(i), F.lit(64 * SKETCH_WORDS)).cast("int"))
+
+    def word(n: int) -> Column:
+        own = F.filter(bits, lambda bit: F.floor(bit / 64) == n)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)))))
+
+    return [word(n).alias(f"sketch_{n}") for n in range(SKETCH_WORDS)]
+
+
+def _most_shared(one: str, other: str) -> Column:
+    """No more items than this are in both sets: each bit that only ``one`` has stands for an item that ``other`` lacks."""
+    alone = [F.bit_count(F.col(f"{one}.sketch_{n}").bitwiseAND(F.bitwise_not(F.col(f"{other}.sketch_{n}"))))
+             for n in range(SKETCH_WORDS)]
+    return F.col(f"{one}.size") - reduce(lambda a, b: a + b, alone)
+
+
+def _listed(sets: DataFrame, similarity: float, columns: list[str],
+            class_ratio: float = CLASS_RATIO) -> tuple[DataFrame, DataFrame]:
     """The first items of every set, as the smaller and as the larger one of a pair."""
-    size_class = F.floor(F.log("size") / math.log(CLASS_RATIO))
+    size_class = F.floor(F.log("size") / math.log(class_ratio))
     size = F.col("size")
 
     def first(smallest: Column) -> list[Column]:
@@ -56,24 +84,22 @@ def _listed(sets: DataFrame, similarity: float, columns: list[str]) -> tuple[Dat
 
     columns = [*columns, "size"]
     small = sets.select(*columns, size_class.alias("size_class"), *first(size))
-    lowest = F.floor(F.log(size * similarity * (1 - SLACK)) / math.log(CLASS_RATIO))
+    lowest = F.floor(F.log(size * similarity * (1 - SLACK)) / math.log(class_ratio))
     classes = sets.select("*", F.explode(F.sequence(F.greatest(lowest, F.lit(0)), size_class)).alias("size_class"))
-    smallest = F.greatest(F.floor(F.pow(F.lit(CLASS_RATIO), "size_class") * (1 - SLACK)),
+    smallest = F.greatest(F.floor(F.pow(F.lit(class_ratio), "size_class") * (1 - SLACK)),
                           F.ceil(size * similarity - SLACK))
     large = classes.select(*columns, "size_class", *first(F.least(smallest, size)))
     return tuple(rows.withColumn("place", F.col("own") + F.col("_nth")).drop("own", "_nth") for rows in (small, large))
 
 
-def _meet(small: DataFrame, large: DataFrame, set_id: str, similarity: float, apart: Column | None) -> DataFrame:
-    """Pairs that share one of their first items; ``apart`` is a further condition on s and l."""
+def _meet(small: DataFrame, large: DataFrame, set_id: str, similarity: float, further: Column) -> DataFrame:
+    """Pairs that share one of their first items; ``further`` is one more condition on s and l."""
     s, l = small.alias("s"), large.alias("l")
     both = _shared(F.col("s.size"), F.col("l.size"), similarity)
     ordered = (F.col("s.size") < F.col("l.size")) | (
         (F.col("s.size") == F.col("l.size")) & (F.col(f"s.{set_id}") < F.col(f"l.{set_id}")))
     condition = ((F.col("s.item") == F.col("l.item")) & (F.col("s.size_class") == F.col("l.size_class")) & ordered
-                 & (F.col("s.place") <= F.col("s.size") - both) & (F.col("l.place") <= F.col("l.size") - both))
-    if apart is not None:
-        condition &= apart
+                 & (F.col("s.place") <= F.col("s.size") - both) & (F.col("l.place") <= F.col("l.size") - both) & further)
     return s.join(l, condition).select(F.col(f"s.{set_id}").alias("a"), F.col(f"l.{set_id}").alias("b"))
 
 
@@ -87,8 +113,14 @@ def candidate_pairs(members: DataFrame, set_id: str, item: str, similarity: floa
     """
     if known is None:
         rows = members.select(set_id, item, F.col(set_id).alias("_group"))
-        small, large = _listed(_shared_items(rows, set_id, item, "_group"), similarity, [set_id])
-        return _meet(small, large, set_id, similarity, None).distinct()
+        sets = materialize(_shared_items(rows, set_id, item, "_group").select("*", *_sketch("items")))
+        sketch = [f"sketch_{n}" for n in range(SKETCH_WORDS)]
+        # Hashes are shorter than items; where two items have the same one, more pairs meet and none is lost.
+        small, large = (listed.withColumn("item", F.xxhash64("item"))
+                        for listed in _listed(sets, similarity, [set_id, *sketch], SKETCHED_CLASS_RATIO))
+        both = _shared(F.col("s.size"), F.col("l.size"), similarity)
+        alike = (_most_shared("s", "l") >= both) & (_most_shared("l", "s") >= both)
+        return _meet(small, large, set_id, similarity, alike).distinct()
     sets = materialize(_shared_items(members, set_id, item, known))
     small, large = _listed(sets, similarity, [set_id, known])
     place = ["item", "size_class"]

@@ -53,3 +53,12 @@ def test_edited_copies_of_one_set_are_not_paired_with_each_other(spark):
     # Every copy replaces a fifth of the items by its own, so none is similar to another.
     rows = [(i, f"{i}-{x}" if (x * 7 + i) % 5 == 0 else str(x), 0) for i in range(300) for x in range(100)]
     assert candidate_pairs(spark.createDataFrame(rows, SCHEMA), "owner", "item", 0.8).count() == 0
+
+
+def test_sets_that_share_only_some_common_items_are_hardly_compared(spark):
+    # With few items in all, every set meets most others in one of its first items.
+    rng = random.Random(9)
+    sets = {i: set(rng.sample(range(150), 20)) for i in range(400)}
+    members = spark.createDataFrame([(i, str(x), 0) for i, items in sets.items() for x in items], SCHEMA)
+    assert not any(similarity(sets[a], sets[b]) >= 0.5 for a in sets for b in sets if a < b)
+    assert candidate_pairs(members, "owner", "item", 0.5).count() < 40
