@@ -27,11 +27,19 @@ def _forms(text: Column, edits: int) -> Column:
 def within_edits(left: DataFrame, right: DataFrame, left_text: str, right_text: str, edits: int = 2) -> DataFrame:
     """Distinct pairs of texts that are at most ``edits`` insertions, deletions or replacements apart.
 
-    Returns ``left_text``, ``right_text`` and ``distance``.  Null texts are in no pair.
+    Returns ``left_text``, ``right_text`` and ``distance``.  Null texts are in no pair.  Texts and forms
+    are joined by their hashes, which are shorter; texts with the same hash are all looked at.
     """
-    def listed(df: DataFrame, text: str) -> DataFrame:
-        names = df.select(text).dropna().distinct()
-        return names.select(text, F.explode(_forms(F.col(text), edits)).alias("_form"))
-
-    pairs = listed(left, left_text).join(listed(right, right_text), "_form").select(left_text, right_text).distinct()
+    def hashed(df: DataFrame, text: str, key: str) -> tuple[DataFrame, DataFrame]:
+        names = df.select(text).dropna().distinct().withColumn(key, F.xxhash64(text))
+        return names, names.select(key, F.explode(F.transform(_forms(F.col(text), edits), lambda form: F.xxhash64(form)))
+                                   .alias("_form"))
+
+    left_names, left_forms = hashed(left, left_text, "_left")
+    right_names, right_forms = hashed(right, right_text, "_right")
+    # Spark does not foresee how many forms a name has.  Merge joins keep it from gathering them all in
+    # the driver to broadcast them.
+    near = left_forms.hint("merge").join(right_forms, "_form").select("_left", "_right").distinct()
+    pairs = (near.join(left_names.hint("merge"), "_left").join(right_names.hint("merge"), "_right")
+             .select(left_text, right_text))
     return pairs.withColumn("distance", F.levenshtein(left_text, right_text)).filter(F.col("distance") <= edits)

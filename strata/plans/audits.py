@@ -130,7 +130,8 @@ def name_suggestions(wh: Warehouse, edits: int = 2) -> DataFrame:
     links = tree_to_edges(chains.select("request_url", F.col("doc.chain").alias("root")), "request_url", "root",
                           "$.evolves_to", "$.species.name", {})
     names = links.select(F.explode(F.array("parent_name", "child_name")).alias("chain_name")).distinct()
-    species = species_ids_by_name(wh.history("creature_species"))
+    # Names take far more memory than their compressed files suggest, too much to broadcast them.
+    species = species_ids_by_name(wh.history("creature_species")).hint("merge")
     unknown = names.join(species, F.col("chain_name") == F.col("species_name"), "left_anti")
     return within_edits(unknown, species, "chain_name", "species_name", edits).join(species, "species_name").select(
         "chain_name", "species_name", "creature_id", "distance")

@@ -56,6 +56,13 @@ def test_every_name_within_the_distance_is_found(spark, most):
     assert found == Counter((a, b, edits(a, b)) for a in left for b in right if edits(a, b) <= most)
 
 
+def test_forms_of_names_are_never_broadcast(spark, capsys):
+    names = spark.range(3).selectExpr("string(id) as x")
+    within_edits(names, names.withColumnRenamed("x", "y"), "x", "y").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_suggestions_are_near_and_never_equal(spark):
     rows = suggested_species_names(spark, f"{data_root()}/sf0.1").collect()
     assert all(0 < edits(r.chain_name, r.species_name) == r.distance <= 2 for r in rows)
