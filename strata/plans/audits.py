@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from strata.operators.nested import tree_to_edges
 from strata.operators.similar_text import within_edits
 from strata.plans import shred
 from strata.plans.ingest import species_ids_by_name
+from strata.plans.silver import run_concurrently
 from strata.sources import schemas
 from strata.sources.responses import failure_reason, newest_per_url, usable
 from strata.sources.warehouse import Warehouse, new_run_id
@@ -107,17 +108,27 @@ def repair(wh: Warehouse) -> DataFrame:
     fetched_at, n_rows) of what was appended; a second run finds nothing.
     """
     fetch = ["creature_id", "fetched_at"]
-    details = smallest_per_key(wh.history("creature_details"), fetch,
-                               ["height", "weight", "base_experience", "raw_json"])
-    run, added = new_run_id(), []
-    for table in CHILD_ARRAYS:
-        stored = wh.history(table).select(*[F.col(c).alias(f"_{c}") for c in fetch]).distinct()
-        same = F.col("creature_id").eqNullSafe(F.col("_creature_id")) & F.col("fetched_at").eqNullSafe(
-            F.col("_fetched_at"))
-        wh.append(replay_rows(details.join(stored, same, "left_anti"), table), table, run)
-        added.append(wh.read_batch(table, run).groupBy(F.lit(table).alias("table_name"), *fetch)
-                     .agg(F.count(F.lit(1)).alias("n_rows")))
-    return reduce(DataFrame.unionByName, added)
+    # Which fetches lack rows is told without their documents; only those of such fetches are read.
+    seen = reduce(DataFrame.unionByName, [wh.history(table).select(*fetch, F.lit(table).alias("_table"))
+                                          for table in ["creature_details", *CHILD_ARRAYS]])
+    stored = seen.groupBy(*fetch).agg(*[F.max(F.col("_table") == table).alias(f"_has_{table}")
+                                        for table in ["creature_details", *CHILD_ARRAYS]])
+    whole = reduce(Column.__and__, [F.col(f"_has_{table}") for table in CHILD_ARRAYS])
+    partial = stored.filter(F.col("_has_creature_details") & ~whole).select(
+        *[F.col(c).alias(f"_{c}") for c in fetch], *[f"_has_{table}" for table in CHILD_ARRAYS])
+    same = F.col("creature_id").eqNullSafe(F.col("_creature_id")) & F.col("fetched_at").eqNullSafe(F.col("_fetched_at"))
+    found = wh.history("creature_details").join(partial, same).drop("_creature_id", "_fetched_at")
+    run = new_run_id()
+    details = wh.land(smallest_per_key(found, [*fetch, *[f"_has_{table}" for table in CHILD_ARRAYS]],
+                                       ["height", "weight", "base_experience", "raw_json"]), run, "partial_loads")
+
+    def restore(table: str) -> DataFrame:
+        wh.append(replay_rows(details.filter(~F.col(f"_has_{table}")), table), table, run)
+        return wh.read_batch(table, run).groupBy(F.lit(table).alias("table_name"), *fetch).agg(
+            F.count(F.lit(1)).alias("n_rows"))
+
+    added = run_concurrently({table: (lambda t=table: restore(t)) for table in CHILD_ARRAYS}, len(CHILD_ARRAYS))
+    return reduce(DataFrame.unionByName, added.values())
 
 
 def name_suggestions(wh: Warehouse, edits: int = 2) -> DataFrame:

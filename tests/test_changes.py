@@ -41,6 +41,23 @@ def test_repair_restores_the_rows_of_stored_documents_once(spark, scratch):
     assert repair(wh).isEmpty()
 
 
+def test_repair_reads_only_documents_of_partial_loads(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.bootstrap()
+    # Documents made up for the test.
+    document = """{"types": [{"slot": 1, "type": {"name": "fire"}}]}"""
+    details = spark.range(1, 4).selectExpr(
+        "id as creature_id", "timestamp'2024-05-01 00:00:00' as fetched_at", "1L as height", "1L as weight",
+        "1L as base_experience").withColumn("raw_json", F.lit(document))
+    wh.append(details, "creature_details")
+    for table in CHILD_ARRAYS:
+        columns = wh.history(table).columns
+        rows = details.filter("creature_id < 3" if table == "creature_types" else "true")
+        wh.append(rows.select(*[F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in columns]), table)
+    assert [tuple(r)[:2] + (r.n_rows,) for r in repair(wh).collect()] == [("creature_types", 3, 1)]
+    assert [r.creature_id for r in spark.read.parquet(f"{scratch}/runs/*/partial_loads").collect()] == [3]
+
+
 def test_repair_runs_on_odd_tables(spark):
     rows = repair_partial_loads(spark, f"{data_root()}/odd").collect()
     assert len({tuple(r)[:3] for r in rows}) == len(rows)
