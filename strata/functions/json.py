@@ -22,8 +22,9 @@ def parse_variant(body: Column | str) -> Column:
     body = body if isinstance(body, Column) else F.col(body)
     mark = F.md5(body)
     pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark,
-                  F.try_variant_get(pair, "$[0]", "variant"))
+    # Checked within an array: a conditional expression would parse the text again for its result.
+    whole = F.filter(F.array(pair), lambda p: F.try_variant_get(p, "$[1]", "string") == mark)
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
 def nesting(body: Column | str) -> Column:

@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,12 +102,13 @@ def effectiveness(types: DataFrame, relations: DataFrame) -> DataFrame:
     every distinct relation source is an attacker, sentinel-only ones
     included.  The product is rounded to two places.  The only shuffle of
     per-creature data groups the type rows by creature; the products are
-    computed per distinct type set and joined back on the set (adaptive
-    execution broadcasts that small table once it has measured it).
+    computed per distinct type set and joined back on the set.  That small
+    table is the one to broadcast: adaptive execution may measure the
+    creatures first and broadcast them, and a single task then makes all rows.
     """
     sets = type_sets(types)
     per_set = set_effectiveness(sets, types, relations)
-    return sets.join(per_set, "type_set").select("creature_id", "attacker",
+    return sets.join(F.broadcast(per_set), "type_set").select("creature_id", "attacker",
                                                  "final_damage_multiplier")
 
 
@@ -159,16 +162,22 @@ class Gold:
     """Gold models over one warehouse, from written silver or lazily from bronze.
 
     With ``until``, they are those of that moment: later bronze rows do not count.
+    ``written`` holds silver tables as their writes returned them; their day folders are
+    then not listed again.
     """
 
-    def __init__(self, wh: Warehouse, from_tables: bool = False, until=None):
+    def __init__(self, wh: Warehouse, from_tables: bool = False, until=None,
+                 written: Mapping[str, DataFrame] | None = None):
         if from_tables and until is not None:
             raise ValueError("written silver tables hold the current state only")
         self.wh = wh
         self.from_tables = from_tables
         self.until = until
+        self.written = written or {}
 
     def silver(self, name: str) -> DataFrame:
+        if self.from_tables and name in self.written:
+            return self.written[name]
         return silver_frame(self.wh, name, self.from_tables, self.until)
 
     def effectiveness(self) -> DataFrame:
@@ -202,24 +211,29 @@ class Gold:
                            self.profile() if profile_df is None else profile_df)
 
 
-def write_gold(wh: Warehouse, from_tables: bool = True, parallel: int = 3) -> dict[str, DataFrame]:
+def write_gold(wh: Warehouse, from_tables: bool = True, parallel: int = 3,
+               written: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Replace the four gold tables; the stat pivot reads the profile just written.
 
     Effectiveness, profile and hierarchy are independent and are written as
-    concurrent jobs; the pivot follows once the profile is stored.
+    concurrent jobs; the pivot follows as soon as the profile is stored.
     """
-    gold = Gold(wh, from_tables)
+    gold = Gold(wh, from_tables, written=written)
+
+    def profile_and_pivot() -> dict[str, DataFrame]:
+        stored = wh.replace(gold.profile(), "gold", "profile", schemas.PROFILE)
+        return {"profile": stored, "stats_pivot": wh.replace(gold.stats_pivot(stored), "gold", "stats_pivot",
+                                                             schemas.STATS_PIVOT)}
+
     out = run_concurrently({
+        "profiles": profile_and_pivot,
         "effectiveness": lambda: wh.replace(gold.effectiveness(), "gold", "effectiveness",
                                             schemas.EFFECTIVENESS,
                                             sort_by=["creature_id", "attacker"]),
-        "profile": lambda: wh.replace(gold.profile(), "gold", "profile", schemas.PROFILE),
         "hierarchy": lambda: wh.replace(gold.hierarchy(), "gold", "hierarchy", schemas.HIERARCHY,
                                         sort_by=["chain_id", "stage", "creature_id"]),
     }, parallel)
-    out["stats_pivot"] = wh.replace(gold.stats_pivot(out["profile"]), "gold", "stats_pivot",
-                                    schemas.STATS_PIVOT)
-    return out
+    return out.pop("profiles") | out
 
 
 def sizes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -275,8 +289,8 @@ def rebuild_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     wh = Warehouse.scratch(spark, data_dir)
     needed = [name for name in SILVER if name not in ("abilities", "moves")]
-    run_concurrently({name: (lambda n=name: write_silver(wh, n)) for name in needed}, 4)
-    return sizes(write_gold(wh, from_tables=True))
+    silver = run_concurrently({name: (lambda n=name: write_silver(wh, n)) for name in needed}, 4)
+    return sizes(write_gold(wh, from_tables=True, written=silver))
 
 
 def type_chart_dense(spark: SparkSession, data_dir: str) -> DataFrame:

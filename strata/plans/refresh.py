@@ -1,18 +1,20 @@
 """The daily refresh: every load, then silver, gold and the reports, in dependency order.
 
-    catalog -> details -> species -> chains      relations
-                     \\________ silver ________/
-                                  |
-                                 gold -> reports
-
-Loads read the tables earlier loads of the same run appended to (species
-rows loaded today make today's chain list), so they run one after another.
-Silver tables are independent of each other; gold follows silver, and the
-stat pivot follows the profile it reads.
+    catalog -> details            relations
+            -> species -> chains
+    \\____________ silver ____________/
+                     |
+                    gold -> reports
+
+A load that reads what another one appended follows it (species rows loaded
+today make today's chain list); the others run at the same time.  Silver
+tables are independent of each other; gold follows silver, and the stat pivot
+follows the profile it reads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,19 +26,20 @@ from strata.plans.silver import SILVER, run_concurrently, write_silver
 from strata.sources import schemas
 from strata.sources.warehouse import Warehouse, new_run_id
 
-# Loads in dependency order.
-LOADS = [
-    ("catalog", ingest.load_catalog),
-    ("details", ingest.load_details),
-    ("species", ingest.load_species),
-    ("chains", ingest.load_chains),
-    ("relations", ingest.load_relations),
-]
+LOADS = {
+    "catalog": ingest.load_catalog,
+    "details": ingest.load_details,
+    "species": ingest.load_species,
+    "chains": ingest.load_chains,
+    "relations": ingest.load_relations,
+}
+# The loads that follow the catalog: those of one group run one after another, the groups side by side.
+AFTER_CATALOG = [("details",), ("species", "chains"), ("relations",)]
 
 
-def refresh_reports(wh: Warehouse) -> dict[str, DataFrame]:
+def refresh_reports(wh: Warehouse, written: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Recompute the reports from the stored gold tables and store them."""
-    gold = Gold(wh, from_tables=True)
+    gold = Gold(wh, from_tables=True, written=written)
     profile = wh.table("gold", "profile", schemas.PROFILE)
     pivot = wh.table("gold", "stats_pivot", schemas.STATS_PIVOT)
     effectiveness = wh.table("gold", "effectiveness", schemas.EFFECTIVENESS)
@@ -53,12 +56,13 @@ def refresh_reports(wh: Warehouse) -> dict[str, DataFrame]:
         "avg_stats_by_generation": reports.generation_averages(pivot, profile),
         "type_distribution": reports.creatures_per_type(gold.silver("types")),
     }
-    out = {}
-    for name, df in built.items():
+
+    def store(name: str) -> DataFrame:
         path = wh.path("reports", name)
-        df.write.mode("overwrite").parquet(path)
-        out[name] = wh.spark.read.schema(df.schema).parquet(path)
-    return out
+        built[name].write.mode("overwrite").parquet(path)
+        return wh.spark.read.schema(built[name].schema).parquet(path)
+
+    return run_concurrently({name: (lambda n=name: store(n)) for name in built}, len(built))
 
 
 def run_refresh(wh: Warehouse, run_ts=ingest.DEFAULT_RUN_TS) -> DataFrame:
@@ -70,14 +74,21 @@ def run_refresh(wh: Warehouse, run_ts=ingest.DEFAULT_RUN_TS) -> DataFrame:
         counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(step).alias("step"), F.lit(name).alias("table_name"), "row_count"))
 
-    for name, job in LOADS:
-        count("load", name, job(ingest.Load(wh, run_ts, f"{run_id}-{name}")))
-    silver = run_concurrently({name: (lambda n=name: write_silver(wh, n)) for name in SILVER}, 4)
+    def load(name: str) -> DataFrame:
+        return LOADS[name](ingest.Load(wh, run_ts, f"{run_id}-{name}"))
+
+    count("load", "catalog", load("catalog"))
+    groups = run_concurrently({names: (lambda n=names: {name: load(name) for name in n}) for names in AFTER_CATALOG},
+                              len(AFTER_CATALOG))
+    for loaded in groups.values():
+        for name, df in loaded.items():
+            count("load", name, df)
+    silver = run_concurrently({name: (lambda n=name: write_silver(wh, n)) for name in SILVER}, len(SILVER))
     for name, df in silver.items():
         count("silver", name, df)
-    for name, df in write_gold(wh, from_tables=True).items():
+    for name, df in write_gold(wh, from_tables=True, written=silver).items():
         count("gold", name, df)
-    for name, df in refresh_reports(wh).items():
+    for name, df in refresh_reports(wh, silver).items():
         count("report", name, df)
     return reduce(lambda a, b: a.unionByName(b), counts)
 

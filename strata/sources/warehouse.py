@@ -66,6 +66,9 @@ class Warehouse:
         self.landed = landed.rstrip("/") if landed else None
         # Documents that repeat a key are valid JSON; the last value counts, whatever the session says.
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        # Listing a table of many day folders takes two tasks for each core, not one for each folder.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                       str(2 * spark.sparkContext.defaultParallelism))
 
     @classmethod
     def scratch(cls, spark: SparkSession, landed: str) -> "Warehouse":

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from strata.plans import history, ingest, reports, silver
+from strata.plans.gold import effectiveness
 from strata.plans.refresh import run_refresh
 from strata.plans.silver import SILVER, current_state
 from strata.plans.upserts import current_state_table
@@ -157,6 +158,49 @@ def test_daily_refresh_writes_every_layer(spark):
     assert counts[("report", "top10_total")] == 10
 
 
+def test_a_load_searches_the_histories_for_its_work_list_once(spark):
+    reads = {}
+
+    class Recorded(Warehouse):
+        def land(self, df, run_id, name):
+            reads[name] = any("creature_moves" in path for path in df.inputFiles())
+            return super().land(df, run_id, name)
+
+    ingest.load_details(ingest.Load(Recorded.scratch(spark, _dir("sf0.001"))))
+    assert [name for name, searched in reads.items() if searched] == ["details_pending"]
+
+
+def test_many_day_folders_are_listed_by_few_tasks(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    days = max(40, 3 * cores)
+    wh = Warehouse(spark, scratch)
+    rows = spark.range(days).select(F.col("id").alias("creature_id"), F.lit("plain").alias("type_name"),
+                                    F.lit(1).alias("slot"),
+                                    F.timestamp_seconds(F.col("id") * 86400).alias("fetched_at"))
+    wh.replace(rows, "silver", "types", schemas.HISTORY["creature_types"], partition_by_date=True)
+    spark.sparkContext.setJobGroup("listing", "list the day folders")
+    try:
+        stored = wh.table("silver", "types", schemas.HISTORY["creature_types"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing")
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 2 * cores
+    assert stored.count() == days
+
+
+def test_creatures_are_not_broadcast_to_the_few_type_sets(spark):
+    types = spark.createDataFrame([(1, "plain"), (2, "ember")], "creature_id long, type_name string")
+    relations = spark.createDataFrame([("tide", "ember", 2.0)],
+                                      "source string, target string, damage_multiplier double")
+    matrix = effectiveness(types, relations)
+    plan = matrix._jdf.queryExecution().executedPlan().toString()
+    joined = next(line for line in plan.splitlines() if "Join [type_set" in line)
+    assert "BroadcastHashJoin" in joined and "BuildRight" in joined
+    assert {tuple(r) for r in matrix.collect()} == {(1, "tide", 1.0), (2, "tide", 2.0)}
+
+
 def test_bounded_history_prunes_appended_day_folders(spark):
     wh = Warehouse.scratch(spark, _dir("odd"))
     wh.append(wh.history("creature_stats"), "creature_stats", batch_id="rcopy")
